@@ -64,6 +64,12 @@ class RunParams:
     heavy_citizen_min_classes: int = 100
     # Rows landed more than this many days after their business date are late.
     late_days: int = 7
+    # an instructor's students passing above this rate on one date, with at least
+    # `pass_rate_min_students` students examined, raises an alert.
+    pass_rate: float = 0.5
+    pass_rate_min_students: int = 5
+    # Root folder of the job's outputs (layers, logs, reports, exports).
+    output_dir: str = "vialtrust_output"
     extra: dict = field(default_factory=dict)
 
 

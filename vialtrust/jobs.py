@@ -6,11 +6,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, EXAMS, LICENSES
+from vialtrust.functions import na_to_null, row_hash
+from vialtrust.plans import approx as AP
 from vialtrust.plans import bronze as B
 from vialtrust.plans import compliance as C
+from vialtrust.plans import fraud as FR
+from vialtrust.plans import history as H
+from vialtrust.plans import quality as QL
+from vialtrust.plans import reporting as R
+from vialtrust.plans import reviews as RV
+from vialtrust.plans import silver as S
 from vialtrust.plans.workload import Workload
+from vialtrust.sources import csv_lines as CSV
 
 
 def _w(spark: SparkSession, base_dir: str) -> Workload:
@@ -155,3 +165,264 @@ def fraud_instructor_overload(spark: SparkSession, base_dir: str) -> DataFrame:
 def fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed table of all rule hits."""
     return _w(spark, base_dir).fraud_alerts
+
+
+def fraud_instructor_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule F1: instructors whose students pass exams at a suspicious rate on one date."""
+    w = _w(spark, base_dir)
+    return FR.instructor_pass_rate(
+        w.silver_classes, w.silver_exams, w.params.pass_rate_min_students, w.params.pass_rate
+    )
+
+
+def gold_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the six gold tables."""
+    w = _w(spark, base_dir)
+    tables = {
+        "dim_ciudadano": w.dim_citizen,
+        "dim_fecha": w.dim_date,
+        "dim_instructor": w.dim_instructor,
+        "dim_runt": w.dim_license,
+        "fact_cea_clases": w.fact_classes,
+        "fact_crc_examenes": w.fact_exams,
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("tabla"), "filas") for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline KPIs as one row."""
+    return _w(spark, base_dir).kpis
+
+
+def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs for management with the nested risk distribution."""
+    return _w(spark, base_dir).executive_summary
+
+
+def export_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 21 exported compliance columns."""
+    return R.export_compliance(_w(spark, base_dir).compliance)
+
+
+def export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert table as exported for investigators."""
+    return _w(spark, base_dir).fraud_alerts
+
+
+def measures_general(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.measures_general(_w(spark, base_dir).compliance)
+
+
+def measures_exams(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.measures_exams(w.compliance, w.fact_exams)
+
+
+def measures_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.measures_classes(w.compliance, w.fact_classes)
+
+
+def measures_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.measures_licenses(w.compliance, w.dim_license)
+
+
+def measures_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.measures_fraud(_w(spark, base_dir).fraud_alerts)
+
+
+def star_slice_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.star_slice_calendar(w.fact_classes, w.dim_date)
+
+
+def star_slice_instructor(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.star_slice_instructor(w.fact_classes, w.dim_instructor)
+
+
+def exam_slice_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.exam_slice_monthly(w.fact_exams, w.dim_date)
+
+
+def alert_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.alert_digest(_w(spark, base_dir).fraud_alerts)
+
+
+def alert_timeline_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return R.alert_timeline_weekly(
+        w.fraud_fast_completion,
+        w.fraud_license_without_exam,
+        w.fraud_contradictory_results,
+        w.fraud_instructor_overload,
+        w.class_summary,
+        w.silver_licenses,
+    )
+
+
+def class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).class_metrics
+
+
+def exam_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).exam_metrics
+
+
+def license_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).license_metrics
+
+
+def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).value_counts
+
+
+def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.domain_violations(_w(spark, base_dir).silver_exams)
+
+
+def invalid_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).invalid_dates
+
+
+def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.parse_dates(_w(spark, base_dir).bronze_by_feed)
+
+
+def hours_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.hours_cast(_w(spark, base_dir).raw(CLASSES))
+
+
+def id_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.id_validation(_w(spark, base_dir).raw_by_feed)
+
+
+def id_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.id_variant_groups(_w(spark, base_dir).raw_by_feed)
+
+
+def normalize_instructor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.normalize_instructor(_w(spark, base_dir).bronze_classes)
+
+
+def dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QL.dedup_latest(S.normalized_classes(_w(spark, base_dir).bronze_classes))
+
+
+def running_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).silver_classes.select(
+        "_row_seq", "ID_ciudadano", "fecha_date", "clase_norm", "horas", "horas_acum_ciudadano"
+    )
+
+
+def running_passes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).silver_exams.select(
+        "_row_seq", "ID_ciudadano", "fecha_date", "tipo_examen_norm", "resultado_aprobado", "examenes_aprobados_acum"
+    )
+
+
+def heavy_citizens(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return QL.heavy_citizens(w.silver_classes, w.params.heavy_citizen_min_classes)
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return QL.late_arrivals(w.bronze_by_feed, w.params.late_days)
+
+
+def data_contract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return QL.data_contract_checks(w.raw_by_feed, w.bronze_by_feed)
+
+
+def change_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery, rows with a fingerprint new to the feed versus seen before."""
+    w = _w(spark, base_dir)
+    return QL.change_detection({s.name: _fingerprinted_rows(w, s) for s in (CLASSES, EXAMS, LICENSES)})
+
+
+def _fingerprinted_rows(w: Workload, spec) -> DataFrame:
+    raw = w.raw(spec)
+    return raw.select(
+        F.lit(spec.name).alias("_source"),
+        "_source_file",
+        "_ingested_at",
+        row_hash([na_to_null(F.col(c)) for c in spec.required]).alias("_row_hash"),
+    )
+
+
+def profile_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).profile_duplicates
+
+
+def profile_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).profile_nulls
+
+
+def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).profile_numeric
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).quality_report
+
+
+def license_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).license_history
+
+
+def license_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.status_transitions(_w(spark, base_dir).license_history)
+
+
+def review_verdicts_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).review_verdicts_current
+
+
+def alert_review_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _w(spark, base_dir)
+    return RV.alert_review_precision(w.fraud_alerts, w.review_verdicts_current)
+
+
+def citizen_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.citizen_anomaly_scores(_w(spark, base_dir).compliance)
+
+
+def approx_citizens_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.citizens_per_source(_w(spark, base_dir).bronze_by_feed)
+
+
+def approx_hours_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.hours_quartiles(_w(spark, base_dir).silver_classes)
+
+
+def approx_top_instructors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.top_instructors(_w(spark, base_dir).silver_classes)
+
+
+def csv_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw feed records parsed from delivered CSV lines."""
+    return CSV.feed_records(_w(spark, base_dir).feed_lines)
+
+
+def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CSV.required_columns_check(_w(spark, base_dir).feed_lines)
+
+
+def csv_malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CSV.malformed_lines(_w(spark, base_dir).feed_lines)
+
+
+def file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _w(spark, base_dir).file_checksums
+
+
+def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CSV.redelivered_files(_w(spark, base_dir).file_checksums)

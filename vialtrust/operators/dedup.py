@@ -24,9 +24,7 @@ def superseded_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Every row except the first per key under `order`, with the winner's `winner_value`
     column attached as `winner_col`."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn("_rank", F.row_number().over(w)).withColumn(
-        winner_col, F.first(winner_value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedPreceding))
-    )
+    ranked = df.withColumn("_rank", F.row_number().over(w)).withColumn(winner_col, F.first(winner_value).over(w))
     return ranked.filter(F.col("_rank") > 1).drop("_rank")
 
 

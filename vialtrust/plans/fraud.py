@@ -21,7 +21,7 @@ F2_DETAIL = "CEA completado en %d días"
 F3_DETAIL = "Licencia RUNT activa pero sin ningún examen CRC registrado"
 F4_DETAIL = "Examen %s con resultados contradictorios el %s"
 F5_DETAIL = "Instructor %s con %d clases el %s"
-F1_DETAIL = "Instructor %s con %d de %d alumnos aprobados el %s"
+F1_DETAIL = "Instructor %s con %d de %d examenes aprobados el %s"
 
 ALERT_COLUMNS = ("sk_alerta", "ID_ciudadano", "tipo_alerta", "detalle", "severidad", "detectado_en")
 
@@ -117,3 +117,49 @@ def fraud_alerts(f2: DataFrame, f3: DataFrame, f4: DataFrame, f5: DataFrame, run
         "severidad",
         run_stamp(run_ts).alias("detectado_en"),
     )
+
+
+def primary_instructors(classes: DataFrame) -> DataFrame:
+    """Each citizen's main instructor: the one with most curated classes, ties by name.
+    Partial aggregation per (citizen, instructor) keeps a placeholder ID cheap."""
+    taught = (
+        classes.filter(F.col("instructor_norm").isNotNull())
+        .groupBy("ID_ciudadano", "instructor_norm")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    best = taught.groupBy("ID_ciudadano").agg(
+        F.max(F.struct(F.col("_n"), F.lit(0) - F.length("instructor_norm"), F.col("instructor_norm"))).alias("_b")
+    )
+    return best.select("ID_ciudadano", F.col("_b.instructor_norm").alias("instructor_norm"))
+
+
+def instructor_pass_rate(classes: DataFrame, exams: DataFrame, min_students: int = 5, rate: float = 0.5) -> DataFrame:
+    """possible collusion, an instructor whose students pass fitness exams at a rate
+    above `rate` on one exam date, with at least `min_students` students examined.
+
+    Exams carry no instructor, so each exam is linked to its citizen's main instructor:
+    one instructor per citizen, so the link never multiplies exam rows.
+    """
+    linked = exams.join(primary_instructors(classes), "ID_ciudadano")
+    daily = linked.groupBy("instructor_norm", "fecha_date").agg(
+        F.count(F.lit(1)).alias("examenes"),
+        F.count_if(F.col("resultado_aprobado")).alias("aprobados"),
+        F.count_distinct("ID_ciudadano").alias("ciudadanos"),
+    )
+    flagged = daily.withColumn("tasa_aprobacion", F.col("aprobados") / F.col("examenes")).filter(
+        (F.col("ciudadanos") >= min_students) & (F.col("tasa_aprobacion") > rate)
+    )
+    return flagged.select(
+        "instructor_norm",
+        "fecha_date",
+        "examenes",
+        "aprobados",
+        "ciudadanos",
+        "tasa_aprobacion",
+        F.lit(None).cast("bigint").alias("ID_ciudadano"),
+        F.lit(F1_CODE).alias("tipo_alerta"),
+        F.format_string(
+            F1_DETAIL, F.col("instructor_norm"), F.col("aprobados"), F.col("examenes"), F.date_format("fecha_date", "yyyy-MM-dd")
+        ).alias("detalle"),
+        F.lit(F1_SEVERITY).alias("severidad"),
+    )

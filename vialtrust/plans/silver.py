@@ -21,7 +21,11 @@ ACTIVE_STATUS = "activa"
 # Exam types a citizen must have taken; compared exactly, so 'médico' is not 'medico'.
 EXAM_TYPES = ("medico", "psicologico", "coordinacion")
 
-LATEST_FIRST = (F.col("_ingested_at").desc(), F.col("_row_seq").desc())
+
+
+def latest_first() -> tuple:
+    """Order that puts the latest delivery first: ingest time, then landing sequence."""
+    return (F.col("_ingested_at").desc(), F.col("_row_seq").desc())
 
 
 def normalized_classes(bronze: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def silver_classes(bronze: DataFrame) -> DataFrame:
     latest = keep_latest(
         normalized_classes(bronze).repartition("ID_ciudadano", "fecha_date"),
         ["ID_ciudadano", "clase_norm", "fecha_date"],
-        LATEST_FIRST,
+        latest_first(),
     )
     flagged = latest.withColumn("es_practica", F.coalesce(F.col("clase_norm").isin(*PRACTICE_KINDS), F.lit(False)))
     return running_total(
@@ -84,7 +88,7 @@ def silver_exams(bronze: DataFrame) -> DataFrame:
     latest = keep_latest(
         normalized_exams(bronze).repartition("ID_ciudadano", "fecha_date"),
         ["ID_ciudadano", "tipo_examen_norm", "fecha_date"],
-        LATEST_FIRST,
+        latest_first(),
     )
     return running_total(
         latest,
@@ -99,7 +103,7 @@ def silver_exams(bronze: DataFrame) -> DataFrame:
 def license_day_versions(bronze: DataFrame) -> DataFrame:
     """One licence row per (citizen, update day): the latest delivered for that day."""
     return keep_latest(
-        normalized_licenses(bronze), ["ID_ciudadano", "fecha_actualizacion_date"], LATEST_FIRST
+        normalized_licenses(bronze), ["ID_ciudadano", "fecha_actualizacion_date"], latest_first()
     )
 
 
@@ -112,7 +116,7 @@ def silver_licenses(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     current = keep_latest(
         normalized_licenses(bronze),
         ["ID_ciudadano"],
-        (F.col("fecha_actualizacion_date").desc(), *LATEST_FIRST),
+        (F.col("fecha_actualizacion_date").desc(), *latest_first()),
     )
     return current.withColumn(
         "licencia_activa", F.coalesce(F.col("estado_licencia_norm") == ACTIVE_STATUS, F.lit(False))

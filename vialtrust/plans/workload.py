@@ -12,11 +12,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from vialtrust.config import CLASSES, DEFAULT_PARAMS, EXAMS, FEED_LINES_TABLE, FEEDS, LICENSES, REVIEWS_TABLE, FeedSpec, RunParams
+from vialtrust.operators import profile as P
 from vialtrust.plans import bronze as B
 from vialtrust.plans import compliance as C
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import gold as G
+from vialtrust.plans import history as H
+from vialtrust.plans import quality as QL
+from vialtrust.plans import reporting as R
+from vialtrust.plans import reviews as RV
 from vialtrust.plans import silver as S
+from vialtrust.sources import csv_lines as CSV
+from vialtrust.session import materialize
 from vialtrust.sources.tables import read_table
 
 
@@ -25,6 +32,10 @@ class Workload:
 
     `tables` maps table names to DataFrames and takes precedence over `base_dir`, so that
     tests and callers can feed frames they built themselves.
+
+    With `materialize` (the default), layers that later steps reuse (silver, gold,
+    compliance) are checkpointed into the session's shared checkpoint folder when one
+    is configured, which keeps every later plan small.
     """
 
     def __init__(
@@ -33,11 +44,16 @@ class Workload:
         base_dir: str | None = None,
         params: RunParams = DEFAULT_PARAMS,
         tables: dict[str, DataFrame] | None = None,
+        materialize: bool = True,
     ):
         self.spark = spark
         self.base_dir = base_dir
         self.params = params
         self._tables = dict(tables or {})
+        self._materialize = materialize
+
+    def _layer(self, df: DataFrame, name: str = "layer") -> DataFrame:
+        return materialize(df, name) if self._materialize else df
 
     # ---- landed tables -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -102,40 +118,40 @@ class Workload:
     # ---- silver ----------------------------------------------------------------------
     @cached_property
     def silver_classes(self) -> DataFrame:
-        return S.silver_classes(self.bronze_classes)
+        return self._layer(S.silver_classes(self.bronze_classes))
 
     @cached_property
     def silver_exams(self) -> DataFrame:
-        return S.silver_exams(self.bronze_exams)
+        return self._layer(S.silver_exams(self.bronze_exams))
 
     @cached_property
     def silver_licenses(self) -> DataFrame:
-        return S.silver_licenses(self.bronze_licenses, self.params.as_of)
+        return self._layer(S.silver_licenses(self.bronze_licenses, self.params.as_of))
 
     # ---- gold ------------------------------------------------------------------------
     @cached_property
     def dim_citizen(self) -> DataFrame:
-        return G.dim_citizen(self.silver_classes, self.silver_exams, self.silver_licenses, self.params.run_ts)
+        return self._layer(G.dim_citizen(self.silver_classes, self.silver_exams, self.silver_licenses, self.params.run_ts))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return G.dim_date(self.silver_classes, self.silver_exams, self.silver_licenses)
+        return self._layer(G.dim_date(self.silver_classes, self.silver_exams, self.silver_licenses))
 
     @cached_property
     def dim_instructor(self) -> DataFrame:
-        return G.dim_instructor(self.silver_classes)
+        return self._layer(G.dim_instructor(self.silver_classes))
 
     @cached_property
     def fact_classes(self) -> DataFrame:
-        return G.fact_classes(self.silver_classes, self.dim_citizen, self.dim_date, self.dim_instructor)
+        return self._layer(G.fact_classes(self.silver_classes, self.dim_citizen, self.dim_date, self.dim_instructor))
 
     @cached_property
     def fact_exams(self) -> DataFrame:
-        return G.fact_exams(self.silver_exams, self.dim_citizen, self.dim_date)
+        return self._layer(G.fact_exams(self.silver_exams, self.dim_citizen, self.dim_date))
 
     @cached_property
     def dim_license(self) -> DataFrame:
-        return G.dim_license(self.silver_licenses, self.dim_citizen, self.dim_date)
+        return self._layer(G.dim_license(self.silver_licenses, self.dim_citizen, self.dim_date))
 
     # ---- compliance ------------------------------------------------------------------
     @cached_property
@@ -148,7 +164,7 @@ class Workload:
 
     @cached_property
     def compliance(self) -> DataFrame:
-        return C.compliance(self.dim_citizen, self.exam_summary, self.class_summary, self.silver_licenses)
+        return self._layer(C.compliance(self.dim_citizen, self.exam_summary, self.class_summary, self.silver_licenses))
 
     # ---- fraud -----------------------------------------------------------------------
     @cached_property
@@ -169,10 +185,100 @@ class Workload:
 
     @cached_property
     def fraud_alerts(self) -> DataFrame:
-        return FR.fraud_alerts(
+        return self._layer(FR.fraud_alerts(
             self.fraud_fast_completion,
             self.fraud_license_without_exam,
             self.fraud_contradictory_results,
             self.fraud_instructor_overload,
             self.params.run_ts,
-        )
+        ))
+
+    # ---- reports ---------------------------------------------------------------------
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return R.kpis(self.compliance, self.fraud_alerts, self.params.run_ts)
+
+    @property
+    def dataset_path(self) -> str:
+        return f"{self.params.output_dir}/exports/{R.EXPORT_COMPLIANCE_NAME}"
+
+    @cached_property
+    def executive_summary(self) -> DataFrame:
+        return R.executive_summary(self.kpis, self.params.run_ts, self.dataset_path)
+
+    @cached_property
+    def invalid_dates(self) -> DataFrame:
+        return QL.invalid_dates(self.bronze_by_feed)
+
+    @property
+    def bronze_by_feed(self) -> dict[str, DataFrame]:
+        return {CLASSES.name: self.bronze_classes, EXAMS.name: self.bronze_exams, LICENSES.name: self.bronze_licenses}
+
+    @property
+    def raw_by_feed(self) -> dict[str, DataFrame]:
+        return {spec.name: self.raw(spec) for spec in FEEDS}
+
+    @cached_property
+    def class_metrics(self) -> DataFrame:
+        dropped = self.invalid_dates.filter(f"_source = '{CLASSES.name}'")
+        return QL.class_metrics(self.silver_classes, dropped)
+
+    @cached_property
+    def exam_metrics(self) -> DataFrame:
+        return QL.exam_metrics(self.silver_exams)
+
+    @cached_property
+    def license_metrics(self) -> DataFrame:
+        return QL.license_metrics(self.silver_licenses)
+
+    @cached_property
+    def value_counts(self) -> DataFrame:
+        return QL.value_counts(self.silver_exams, self.silver_licenses)
+
+    @property
+    def profiled_tables(self) -> dict[str, DataFrame]:
+        """Curated and fact tables covered by the quality profiles, by report name."""
+        return {
+            "cea_curated": self.silver_classes,
+            "crc_curated": self.silver_exams,
+            "runt_curated": self.silver_licenses,
+            "fact_cea": self.fact_classes,
+            "fact_crc": self.fact_exams,
+        }
+
+    def _profiles(self, fn) -> DataFrame:
+        parts = [fn(df, name) for name, df in self.profiled_tables.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    @cached_property
+    def profile_duplicates(self) -> DataFrame:
+        return self._profiles(P.duplicate_profile)
+
+    @cached_property
+    def profile_nulls(self) -> DataFrame:
+        return self._profiles(P.null_profile)
+
+    @cached_property
+    def profile_numeric(self) -> DataFrame:
+        return self._profiles(P.numeric_profile)
+
+    @cached_property
+    def quality_report(self) -> DataFrame:
+        return QL.quality_report(self.profile_duplicates, self.profile_nulls, self.profile_numeric)
+
+    # ---- history and reviews -----------------------------------------------------------
+    @cached_property
+    def license_history(self) -> DataFrame:
+        return H.license_history(S.license_day_versions(self.bronze_licenses))
+
+    @cached_property
+    def review_verdicts_current(self) -> DataFrame:
+        return RV.current_verdicts(self.reviews)
+
+    # ---- delivered CSV files -------------------------------------------------------------
+    @cached_property
+    def file_checksums(self) -> DataFrame:
+        return CSV.file_checksums(self.feed_lines)
