@@ -75,12 +75,12 @@ class Workload:
         return self.table(FEED_LINES_TABLE)
 
     # ---- bronze ----------------------------------------------------------------------
-    @cached_property
-    def _tagged(self) -> dict[str, DataFrame]:
-        return {spec.name: B.tag_rows(self.raw(spec), spec) for spec in FEEDS}
-
     def tagged(self, spec: FeedSpec) -> DataFrame:
-        return self._tagged[spec.name]
+        """Raw rows of a feed tagged with their ingest fate (see `bronze.tag_rows`)."""
+        key = f"_tagged_{spec.name}"
+        if key not in self.__dict__:
+            self.__dict__[key] = B.tag_rows(self.raw(spec), spec)
+        return self.__dict__[key]
 
     def bronze(self, spec: FeedSpec) -> DataFrame:
         return B.bronze_from_tagged(self.tagged(spec), spec)
