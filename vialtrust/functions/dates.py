@@ -1,4 +1,4 @@
-"""Lenient business-date parsing over an explicit list of formats."""
+"""Lenient business-date parsing over an explicit list of layouts."""
 
 from __future__ import annotations
 
@@ -7,37 +7,27 @@ from pyspark.sql import functions as F
 
 from vialtrust.functions.text import strip_ws
 
-# Accepted layouts: yyyy-M-d with an optional ' HH:mm:ss' or 'THH:mm:ss' time, yyyy/M/d, M/d/yyyy.
-ISO_LIKE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-SLASH_YMD = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-SLASH_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted layouts: yyyy-M-d with an optional ' HH:mm:ss' or 'THH:mm:ss' time, yyyy/M/d and
+# M/d/yyyy; month and day of one or two digits, year of four.
+ACCEPTED_LAYOUTS = (
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+    r"|^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+    r"|^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+)
 
 
 def parse_date(raw: Column | str) -> Column:
     """Calendar date of a raw date string, or null.
 
     The value is trimmed of Unicode white space and must match one of the accepted layouts
-    and name a real calendar date ('2025-02-30' and month 13 fail); a time part must be a
-    valid time and is dropped.
+    (one regular expression) and name a real calendar date: Spark's strict date parsers
+    reject '2025-02-30', month 13 and hour 25. A time part is checked, then dropped.
     """
     t = strip_ws(raw)
-    iso, ymd, mdy = t.rlike(ISO_LIKE), t.rlike(SLASH_YMD), t.rlike(SLASH_MDY)
-
-    def part(iso_group: int, ymd_group: int, mdy_group: int) -> Column:
-        return (
-            F.when(iso, F.regexp_extract(t, ISO_LIKE, iso_group))
-            .when(ymd, F.regexp_extract(t, SLASH_YMD, ymd_group))
-            .when(mdy, F.regexp_extract(t, SLASH_MDY, mdy_group))
-        )
-
-    year, month, day = part(1, 1, 3), part(2, 2, 1), part(3, 3, 2)
-    hour = F.regexp_extract(t, ISO_LIKE, 4)
-    minute = F.regexp_extract(t, ISO_LIKE, 5)
-    second = F.regexp_extract(t, ISO_LIKE, 6)
-    time_ok = (
-        ~iso
-        | (hour == "")
-        | ((hour.cast("int") <= 23) & (minute.cast("int") <= 59) & (second.cast("int") <= 59))
+    with_time = F.try_to_timestamp(F.regexp_replace(t, "T", " "), F.lit("yyyy-M-d HH:mm:ss")).cast("date")
+    parsed = (
+        F.when(F.substring(t, 5, 1) == "-", F.when(F.length(t) > 10, with_time).otherwise(F.try_to_date(t, "yyyy-M-d")))
+        .when(F.instr(t, "/") == 5, F.try_to_date(t, "yyyy/M/d"))
+        .otherwise(F.try_to_date(t, "M/d/yyyy"))
     )
-    canonical = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(time_ok, F.try_to_date(canonical, "yyyy-MM-dd"))
+    return F.when(t.rlike(ACCEPTED_LAYOUTS), parsed)

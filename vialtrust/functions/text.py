@@ -16,10 +16,6 @@ WHITESPACE = (
     + "    　"
 )
 
-# A run of letters, or a run of anything else; title case capitalises each letter run.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
-
-
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,12 +38,12 @@ def norm_lower(c: Column | str) -> Column:
 
 def title_words(c: Column | str) -> Column:
     """Strip white space, then upper-case the first letter of each run of letters and
-    lower-case the rest: 'diaz-ruiz' gives 'Diaz-Ruiz', "o'neil" gives "O'Neil"."""
-    runs = F.regexp_extract_all(F.lower(strip_ws(c)), F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30))
-        ).otherwise(r),
-    )
-    return F.when(col_of(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    lower-case the rest: 'diaz-ruiz' gives 'Diaz-Ruiz', "o'neil" gives "O'Neil".
+
+    Spark's initcap only starts a word after a space, so a space is inserted after every
+    non-letter, initcap runs, and the inserted spaces are removed again: each non-letter
+    is immediately followed by its own inserted space, so removing one space after each
+    non-letter, left to right, restores the original characters.
+    """
+    marked = F.regexp_replace(F.lower(strip_ws(c)), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(marked), r"(\P{L}) ", "$1")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.functions import id_number, ratio, strip_ws
 from vialtrust.operators.quantiles import exact_quantiles
+from vialtrust.session import materialize
 
 VERDICT_FRAUD, VERDICT_DISMISSED = "FRAUDE", "DESCARTADO"
 # Scale that makes the median absolute deviation consistent with a normal standard deviation.
@@ -69,8 +70,9 @@ def _long(features: DataFrame, value_of) -> DataFrame:
 def citizen_anomaly_scores(comp: DataFrame) -> DataFrame:
     """Robust z-score per feature, (x - median) / (1.4826 * MAD), and the largest |z|.
 
-    Medians and MADs are exact, from the distributed ranking in `exact_quantiles`."""
-    feats = anomaly_features(comp)
+    Medians and MADs are exact, from the distributed ranking in `exact_quantiles`. The
+    features are scanned several times, so their lineage is cut first."""
+    feats = materialize(anomaly_features(comp), "anomaly_features")
     long = _long(feats, lambda f: F.col(f))
     med = exact_quantiles(long, "_f", "_x", [0.5], tiebreak="ID_ciudadano").select("_f", F.col("q0").alias("_m"))
     dev = long.join(F.broadcast(med), "_f").withColumn("_d", F.abs(F.col("_x") - F.col("_m")))

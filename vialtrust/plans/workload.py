@@ -33,9 +33,11 @@ class Workload:
     `tables` maps table names to DataFrames and takes precedence over `base_dir`, so that
     tests and callers can feed frames they built themselves.
 
-    With `materialize` (the default), layers that later steps reuse (silver, gold,
-    compliance) are checkpointed into the session's shared checkpoint folder when one
-    is configured, which keeps every later plan small.
+    Layers stay lazy by default, so each result computes only the columns it needs.
+    `materialize` (True, or a set of layer names) writes chosen layers to the session's
+    shared checkpoint folder when one is configured; the end-to-end job uses it because
+    it builds every table from the same layers. Operators that scan their own input
+    several times (profiles, anomaly scores) cut its lineage themselves.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class Workload:
         base_dir: str | None = None,
         params: RunParams = DEFAULT_PARAMS,
         tables: dict[str, DataFrame] | None = None,
-        materialize: bool = True,
+        materialize: bool | frozenset[str] = False,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -52,8 +54,9 @@ class Workload:
         self._tables = dict(tables or {})
         self._materialize = materialize
 
-    def _layer(self, df: DataFrame, name: str = "layer") -> DataFrame:
-        return materialize(df, name) if self._materialize else df
+    def _layer(self, df: DataFrame, name: str) -> DataFrame:
+        wanted = self._materialize if isinstance(self._materialize, bool) else name in self._materialize
+        return materialize(df, name) if wanted else df
 
     # ---- landed tables -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -118,40 +121,40 @@ class Workload:
     # ---- silver ----------------------------------------------------------------------
     @cached_property
     def silver_classes(self) -> DataFrame:
-        return self._layer(S.silver_classes(self.bronze_classes))
+        return self._layer(S.silver_classes(self.bronze_classes), "silver_classes")
 
     @cached_property
     def silver_exams(self) -> DataFrame:
-        return self._layer(S.silver_exams(self.bronze_exams))
+        return self._layer(S.silver_exams(self.bronze_exams), "silver_exams")
 
     @cached_property
     def silver_licenses(self) -> DataFrame:
-        return self._layer(S.silver_licenses(self.bronze_licenses, self.params.as_of))
+        return self._layer(S.silver_licenses(self.bronze_licenses, self.params.as_of), "silver_licenses")
 
     # ---- gold ------------------------------------------------------------------------
     @cached_property
     def dim_citizen(self) -> DataFrame:
-        return self._layer(G.dim_citizen(self.silver_classes, self.silver_exams, self.silver_licenses, self.params.run_ts))
+        return self._layer(G.dim_citizen(self.silver_classes, self.silver_exams, self.silver_licenses, self.params.run_ts), "dim_citizen")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._layer(G.dim_date(self.silver_classes, self.silver_exams, self.silver_licenses))
+        return self._layer(G.dim_date(self.silver_classes, self.silver_exams, self.silver_licenses), "dim_date")
 
     @cached_property
     def dim_instructor(self) -> DataFrame:
-        return self._layer(G.dim_instructor(self.silver_classes))
+        return self._layer(G.dim_instructor(self.silver_classes), "dim_instructor")
 
     @cached_property
     def fact_classes(self) -> DataFrame:
-        return self._layer(G.fact_classes(self.silver_classes, self.dim_citizen, self.dim_date, self.dim_instructor))
+        return self._layer(G.fact_classes(self.silver_classes, self.dim_citizen, self.dim_date, self.dim_instructor), "fact_classes")
 
     @cached_property
     def fact_exams(self) -> DataFrame:
-        return self._layer(G.fact_exams(self.silver_exams, self.dim_citizen, self.dim_date))
+        return self._layer(G.fact_exams(self.silver_exams, self.dim_citizen, self.dim_date), "fact_exams")
 
     @cached_property
     def dim_license(self) -> DataFrame:
-        return self._layer(G.dim_license(self.silver_licenses, self.dim_citizen, self.dim_date))
+        return self._layer(G.dim_license(self.silver_licenses, self.dim_citizen, self.dim_date), "dim_license")
 
     # ---- compliance ------------------------------------------------------------------
     @cached_property
@@ -164,7 +167,7 @@ class Workload:
 
     @cached_property
     def compliance(self) -> DataFrame:
-        return self._layer(C.compliance(self.dim_citizen, self.exam_summary, self.class_summary, self.silver_licenses))
+        return self._layer(C.compliance(self.dim_citizen, self.exam_summary, self.class_summary, self.silver_licenses), "compliance")
 
     # ---- fraud -----------------------------------------------------------------------
     @cached_property
@@ -191,7 +194,7 @@ class Workload:
             self.fraud_contradictory_results,
             self.fraud_instructor_overload,
             self.params.run_ts,
-        ))
+        ), "fraud_alerts")
 
     # ---- reports ---------------------------------------------------------------------
     @cached_property
@@ -235,16 +238,18 @@ class Workload:
     def value_counts(self) -> DataFrame:
         return QL.value_counts(self.silver_exams, self.silver_licenses)
 
-    @property
+    @cached_property
     def profiled_tables(self) -> dict[str, DataFrame]:
-        """Curated and fact tables covered by the quality profiles, by report name."""
-        return {
+        """Curated and fact tables covered by the quality profiles, by report name. Each
+        is scanned by three profiles, so its lineage is cut once here."""
+        tables = {
             "cea_curated": self.silver_classes,
             "crc_curated": self.silver_exams,
             "runt_curated": self.silver_licenses,
             "fact_cea": self.fact_classes,
             "fact_crc": self.fact_exams,
         }
+        return {name: materialize(df, name) for name, df in tables.items()}
 
     def _profiles(self, fn) -> DataFrame:
         parts = [fn(df, name) for name, df in self.profiled_tables.items()]
