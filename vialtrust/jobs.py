@@ -14,12 +14,15 @@ from vialtrust.plans import approx as AP
 from vialtrust.plans import bronze as B
 from vialtrust.plans import compliance as C
 from vialtrust.plans import fraud as FR
+from vialtrust.plans import model as M
+from vialtrust.plans import pipeline as PL
 from vialtrust.plans import history as H
 from vialtrust.plans import quality as QL
 from vialtrust.plans import reporting as R
 from vialtrust.plans import reviews as RV
 from vialtrust.plans import silver as S
 from vialtrust.plans.workload import Workload
+from vialtrust.session import checkpoint_dir
 from vialtrust.sources import csv_lines as CSV
 
 
@@ -426,3 +429,24 @@ def file_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return CSV.redelivered_files(_w(spark, base_dir).file_checksums)
+
+
+def fraud_review_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud likelihood per citizen from a model learned on analysts' verdicts; labelled
+    citizens get out-of-fold scores."""
+    w = _w(spark, base_dir)
+    feats = M.citizen_features(w.compliance, w.silver_classes, w.silver_exams, w.fraud_alerts)
+    return M.fraud_scores(feats, w.review_verdicts_current).scores
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where a job run writes when no folder is given: a new folder under the cluster's
+    shared checkpoint folder, or the configured output folder."""
+    shared = checkpoint_dir(spark)
+    base = shared if shared else Workload(spark).params.output_dir
+    return f"{base.rstrip('/')}/vialtrust-run-{PL.sinks.new_version()}"
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole job from the landed feeds to the exports and report the run."""
+    return PL.run_pipeline(spark, base_dir, output_root(spark))

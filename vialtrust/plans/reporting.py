@@ -18,8 +18,8 @@ from vialtrust.plans.gold import run_stamp
 SEVERITY_HIGH, SEVERITY_CRITICAL = "ALTA", "CRITICA"
 
 # Folder name of the compliance CSV export and of the alert CSV export.
-EXPORT_COMPLIANCE_NAME = "dataset_cumplimiento"
-EXPORT_ALERTS_NAME = "alertas_fraude"
+EXPORT_COMPLIANCE_NAME = "exports/dataset_cumplimiento"
+EXPORT_ALERTS_NAME = "exports/alertas_fraude"
 # Compliance columns kept in the CSV export, in order.
 EXPORT_COMPLIANCE_COLUMNS = (
     "sk_ciudadano", "ID_ciudadano", "examen_medico", "examen_psicologico", "examen_coordinacion",

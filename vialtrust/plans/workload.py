@@ -203,7 +203,7 @@ class Workload:
 
     @property
     def dataset_path(self) -> str:
-        return f"{self.params.output_dir}/exports/{R.EXPORT_COMPLIANCE_NAME}"
+        return f"{self.params.output_dir}/{R.EXPORT_COMPLIANCE_NAME}"
 
     @cached_property
     def executive_summary(self) -> DataFrame:
