@@ -65,6 +65,11 @@ def contradictory_results(normalized_exams: DataFrame) -> DataFrame:
         .groupBy("ID_ciudadano", "tipo_examen_norm", "fecha_date")
         .agg(F.bool_or("resultado_aprobado").alias("_pass"), F.bool_or(~F.col("resultado_aprobado")).alias("_fail"))
     )
+    return contradictory_results_from_flags(groups)
+
+
+def contradictory_results_from_flags(groups: DataFrame) -> DataFrame:
+    """F4 alerts from pass and fail flags per (citizen, type, day)."""
     return groups.filter(F.col("_pass") & F.col("_fail")).select(
         "ID_ciudadano",
         "tipo_examen_norm",
