@@ -49,31 +49,55 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def numeric_profile(df: DataFrame, name: str) -> DataFrame:
     """Per number column: count, mean, sample standard deviation, extremes and exact
     interpolated quartiles, rounded half up to 2 places (null when there are no values)."""
+    return numeric_profiles({name: df})
+
+
+def _long_numbers(df: DataFrame, name: str) -> DataFrame | None:
     cols = numeric_columns(df)
     if not cols:
-        schema = "tabla string, columna string, n bigint, media double, desviacion double, minimo double, p25 double, p50 double, p75 double, maximo double"
-        return df.sparkSession.createDataFrame([], schema)
-    long = df.select(
+        return None
+    return df.select(
         F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tb"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor")) for c in cols])).alias("_c"),
-    ).select("_tb", "_c.columna", "_c.valor")
-    stats = long.groupBy("columna").agg(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("tabla"), F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor")) for c in cols])
+        ).alias("_c"),
+    ).select("_tb", "_c.tabla", "_c.columna", "_c.valor")
+
+
+def numeric_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """`numeric_profile` of several tables at once: their values are stacked in one long
+    table and ranked by a single distributed sort, instead of one sort per table."""
+    spark = next(iter(tables.values())).sparkSession
+    schema = ("tabla string, columna string, n bigint, media double, desviacion double, minimo double, "
+              "p25 double, p50 double, p75 double, maximo double")
+    longs = [x for x in (_long_numbers(df, name) for name, df in tables.items()) if x is not None]
+    if not longs:
+        return spark.createDataFrame([], schema)
+    long = longs[0]
+    for x in longs[1:]:
+        long = long.unionByName(x)
+    long = long.withColumn("_g", F.concat_ws("\u0001", "tabla", "columna"))
+    stats = long.groupBy("_g").agg(
         F.count("valor").alias("n"),
         F.avg("valor").alias("media"),
         F.stddev_samp("valor").alias("desviacion"),
         F.min("valor").alias("minimo"),
         F.max("valor").alias("maximo"),
     )
-    quart = exact_quantiles(long, "columna", "valor", [0.25, 0.5, 0.75], tiebreak="_tb").select(
-        "columna", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+    quart = exact_quantiles(long, "_g", "valor", [0.25, 0.5, 0.75], tiebreak="_tb").select(
+        "_g", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+    )
+    every = spark.createDataFrame(
+        [(name, c, f"{name}\u0001{c}") for name, df in tables.items() for c in numeric_columns(df)],
+        "tabla string, columna string, _g string",
     )
-    every = df.sparkSession.createDataFrame([(c,) for c in cols], "columna string")
-    joined = every.join(stats, "columna", "left").join(quart, "columna", "left")
+    joined = every.join(stats, "_g", "left").join(quart, "_g", "left")
+
     def r(c: str):
         return F.round(F.col(c), 2).alias(c)
 
     return joined.select(
-        F.lit(name).alias("tabla"),
+        "tabla",
         "columna",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         r("media"),

@@ -242,14 +242,15 @@ class Workload:
     def profiled_tables(self) -> dict[str, DataFrame]:
         """Curated and fact tables covered by the quality profiles, by report name. Each
         is scanned by three profiles, so its lineage is cut once here."""
-        tables = {
+        for attr in ("silver_classes", "silver_exams", "silver_licenses"):
+            self.__dict__[attr] = materialize(getattr(self, attr), attr)
+        return {
             "cea_curated": self.silver_classes,
             "crc_curated": self.silver_exams,
             "runt_curated": self.silver_licenses,
-            "fact_cea": self.fact_classes,
-            "fact_crc": self.fact_exams,
+            "fact_cea": materialize(self.fact_classes, "fact_classes"),
+            "fact_crc": materialize(self.fact_exams, "fact_exams"),
         }
-        return {name: materialize(df, name) for name, df in tables.items()}
 
     def _profiles(self, fn) -> DataFrame:
         parts = [fn(df, name) for name, df in self.profiled_tables.items()]
@@ -268,7 +269,7 @@ class Workload:
 
     @cached_property
     def profile_numeric(self) -> DataFrame:
-        return self._profiles(P.numeric_profile)
+        return P.numeric_profiles(self.profiled_tables)
 
     @cached_property
     def quality_report(self) -> DataFrame:
