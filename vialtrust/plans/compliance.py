@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vialtrust.operators.keys import dense_key
 from vialtrust.plans.silver import EXAM_TYPES
 
 # Risk tiers: complete and active, complete and inactive, incomplete and active,
@@ -96,6 +97,38 @@ def compliance(dim_cit: DataFrame, exams_sum: DataFrame, classes_sum: DataFrame,
     )
 
 
+def compliance_keyed(exams_sum: DataFrame, classes_sum: DataFrame, licenses: DataFrame) -> DataFrame:
+    """The compliance table built from the per-citizen summaries alone.
+
+    The citizen key follows the citizen dimension's order (citizens with a class by ID,
+    then with an exam but no class by ID, then licence-only by update date descending and
+    ID), and that order can be read off the joined summaries. So the curated tables are
+    each scanned once, by their summary, instead of once more for the dimension."""
+    lic = licenses.select(
+        "ID_ciudadano", "estado_licencia_norm", "licencia_activa", "dias_desde_actualizacion", "fecha_actualizacion_date"
+    )
+    spine = (
+        classes_sum.withColumn("_has_class", F.lit(True))
+        .join(exams_sum.withColumn("_has_exam", F.lit(True)), "ID_ciudadano", "full")
+        .join(lic.withColumn("_has_lic", F.lit(True)), "ID_ciudadano", "full")
+    )
+    grp = F.when(F.col("_has_class"), 1).when(F.col("_has_exam"), 2).otherwise(3)
+    neg_day = F.when(grp == 3, -F.datediff(F.col("fecha_actualizacion_date"), F.lit("1970-01-01").cast("date")))
+    keyed = dense_key(spine.withColumn("_grp", grp).withColumn("_neg_day", neg_day),
+                      [F.col("_grp"), F.col("_neg_day"), F.col("ID_ciudadano")], "sk_ciudadano")
+    joined = keyed.withColumn("crc_completo", F.coalesce(F.col("crc_completo"), F.lit(False))).withColumn(
+        "cea_completo", F.coalesce(F.col("cea_completo"), F.lit(False))
+    )
+    complete = F.col("crc_completo") & F.col("cea_completo")
+    active = F.coalesce(F.col("licencia_activa"), F.lit(False))
+    return (
+        joined.withColumn("proceso_completo", complete)
+        .withColumn("inconsistencia_runt", complete != active)
+        .withColumn("nivel_riesgo", risk_tier(complete, active))
+        .select(*COMPLIANCE_COLUMNS)
+    )
+
+
 def risk_distribution(comp: DataFrame) -> DataFrame:
     """Citizens per risk tier."""
     return comp.groupBy("nivel_riesgo").agg(F.count(F.lit(1)).alias("ciudadanos"))

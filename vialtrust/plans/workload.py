@@ -167,7 +167,7 @@ class Workload:
 
     @cached_property
     def compliance(self) -> DataFrame:
-        return self._layer(C.compliance(self.dim_citizen, self.exam_summary, self.class_summary, self.silver_licenses), "compliance")
+        return self._layer(C.compliance_keyed(self.exam_summary, self.class_summary, self.silver_licenses), "compliance")
 
     # ---- fraud -----------------------------------------------------------------------
     @cached_property
