@@ -9,7 +9,7 @@ the full sets.
 - Lists are ranked by how many documents hold the shingle, counted over all documents, so
   passages that many documents share stay among the long lists.
 - Documents with equal sets have one set identifier and count once in every list.
-- A list first links its members to its smallest one. Pairs are formed only between
+- A list first links its members to the one that is most like all others. Pairs are formed only between
   members that this has not connected, so a large group of near copies costs in proportion
   to its size, not to its square.
 """
@@ -17,6 +17,7 @@ the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,36 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def set_id(shingles: np.ndarray) -> int:
-    """One identifier for equal sets."""
+class FrequentShingles:
+    """Shingles with long lists, sorted, and how many documents hold each."""
+
+    def __init__(self, found: pa.Table):
+        self.shingles = found.column("shingle").to_numpy()
+        self.documents = found.column("documents").to_numpy()
+
+    def count(self, shingles: np.ndarray) -> np.ndarray:
+        """Documents that hold each shingle; 0 for one that isn't frequent."""
+        signed = shingles.view(np.int64)
+        if not len(self.shingles):
+            return np.zeros(len(signed), np.int64)
+        at = np.minimum(np.searchsorted(self.shingles, signed), len(self.shingles) - 1)
+        return np.where(self.shingles[at] == signed, self.documents[at], 0)
+
+
+def content_hash(shingles: np.ndarray) -> int:
+    """A 64-bit hash of the whole set."""
     total = int(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
-    return int(np.int64(np.uint64((total + len(shingles)) & 0xFFFFFFFFFFFFFFFF)))
+    return (total + len(shingles)) & 0xFFFFFFFFFFFFFFFF
+
+
+def set_id(shingles: np.ndarray, counts: np.ndarray) -> int:
+    """One identifier for equal sets.
+
+    Its leading bits are the share of the set that is not frequent, so the smallest
+    identifier of a group of near copies is the text that they have in common.
+    """
+    own = int(63 * np.count_nonzero(counts == 0) / max(1, len(counts)))
+    return (own << 57) | (content_hash(shingles) >> 7)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -67,11 +94,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, sizes, sketches = [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            ids.append(set_id(shingles))
+            ids.append(set_id(shingles, frequent.value.count(shingles)))
             sizes.append(len(shingles))
             sketches.append(sketch(shingles))
         flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
@@ -91,7 +118,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that stand out within a batch, with the number of its documents."""
     for batch in batches:
-        sets = {set_id(x): x for x in shingle_sets(batch.column(1))}
+        sets = {content_hash(x): x for x in shingle_sets(batch.column(1))}
         least = max(2, batch.num_rows // 2500)
         values, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
         keep = counts >= least
@@ -100,43 +127,49 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def frequent_shingles(documents: DataFrame, total: int) -> pa.Table:
+def frequent_shingles(documents: DataFrame) -> FrequentShingles:
     """Shingles that about one in FREQUENT_ONE_IN documents or more hold, with their counts."""
+    total = documents.count()
     counted = documents.mapInArrow(_repeated, "shingle long, documents long")
-    return (
+    found = (
         counted.groupBy("shingle")
         .agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") >= max(3, total // FREQUENT_ONE_IN))
         .toArrow()
         .sort_by("shingle")
     )
+    return FrequentShingles(found)
 
 
 def _short_lists(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of each set in the inverted lists of its rarest n - T + 1 shingles."""
-    known, documents = frequent.value
+    """Entries of each set in the inverted lists of its rarest n - T + 1 shingles.
+
+    `largest` is the largest set that can still link with this one if the entry's shingle
+    is the first, in order of rarity, that they share.
+    """
     done: set[int] = set()
     for batch in batches:
-        lists, owners = [], []
+        lists, owners, sizes, largest = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            own = set_id(shingles)
+            counts = frequent.value.count(shingles)
+            own = set_id(shingles, counts)
             if not len(shingles) or own in done:
                 continue
             done.add(own)
-            signed = shingles.view(np.int64)
-            needed = -(-THRESHOLD_PERCENT * len(signed) // 100)
-            count = np.zeros(len(signed), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, signed), len(known) - 1)
-                count = np.where(known[at] == signed, documents[at], 0)
-            short = np.argsort(count, kind="stable")[: len(signed) - needed + 1]
-            lists.append(signed[short])
+            needed = -(-THRESHOLD_PERCENT * len(shingles) // 100)
+            short = np.argsort(counts, kind="stable")[: len(shingles) - needed + 1]
+            lists.append(shingles.view(np.int64)[short])
             owners.append(np.full(len(short), own))
+            sizes.append(np.full(len(short), len(shingles)))
+            left = len(shingles) - np.arange(len(short))
+            largest.append(((100 + THRESHOLD_PERCENT) * left - THRESHOLD_PERCENT * len(shingles)) // THRESHOLD_PERCENT)
         done = done if len(done) < 200_000 else set()
         yield pa.record_batch(
             {
                 "shingle": np.concatenate([*lists, np.zeros(0, np.int64)]),
                 "set_id": np.concatenate([*owners, np.zeros(0, np.int64)]),
+                "size": np.concatenate([*sizes, np.zeros(0, np.int64)]).astype(np.int32),
+                "largest": np.concatenate([*largest, np.zeros(0, np.int64)]).astype(np.int32),
             }
         )
 
@@ -183,6 +216,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
     )
 
 
+def _across(entries: DataFrame) -> DataFrame:
+    """Pairs of sets in different components whose first common shingle can be this list's.
+
+    Components are compared first, by the sizes that occur in them, so that pairs within a
+    component are never formed.
+    """
+    parts = entries.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("largest").alias("largest"))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("shingle", *(F.col(x).alias(f"{x}_{name}") for x in table.columns if x != "shingle"))
+
+    def fits(x: str, y: str) -> str:
+        return f"size_{x} <= largest_{y} and size_{y} <= largest_{x}"
+
+    pairs = side(parts, "x").join(side(parts, "y"), "shingle").where("component_x < component_y and " + fits("x", "y"))
+    pairs = pairs.join(side(entries, "a").withColumnRenamed("component_a", "component_x"), ["shingle", "component_x"]).where(fits("a", "y"))
+    pairs = pairs.join(side(entries, "b").withColumnRenamed("component_b", "component_y"), ["shingle", "component_y"]).where(fits("a", "b"))
+    return pairs.select(F.greatest("set_id_a", "set_id_b").alias("a"), F.least("set_id_a", "set_id_b").alias("b")).distinct()
+
+
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are near copies of each other, directly or through others.
 
@@ -198,8 +251,10 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         F.col(text_column).alias("text"),
         F.xxhash64(text_column).alias("version"),
     )
+    frequent = spark.sparkContext.broadcast(frequent_shingles(rows))
     summaries = stored(
-        rows.mapInArrow(_summaries, "id long, version long, set_id long, size long, sketch array<long>"), "sets"
+        rows.mapInArrow(partial(_summaries, frequent), "id long, version long, set_id long, size long, sketch array<long>"),
+        "sets",
     )
     sets = stored(
         summaries.where("size > 0").groupBy("set_id")
@@ -212,17 +267,15 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         "distinct",
     )
 
-    frequent = frequent_shingles(rows, summaries.count())
-    shared = spark.sparkContext.broadcast(
-        (frequent.column(0).to_numpy(), frequent.column(1).to_numpy())
+    entries = rows.mapInArrow(
+        partial(_short_lists, frequent), "shingle long, set_id long, size int, largest int"
     )
-    entries = rows.mapInArrow(lambda batches: _short_lists(shared, batches), "shingle long, set_id long")
     lists = (
         entries.groupBy("shingle")
         .agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
         .where("least < most")
     )
-    merged = stored(entries.join(lists, "shingle").select("shingle", "set_id", "least"), "lists")
+    merged = stored(entries.join(lists, "shingle").select("shingle", "set_id", "size", "largest", "least"), "lists")
 
     to_least = merged.where("set_id <> least").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     closest = (
@@ -233,7 +286,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     groups = stored(components(links), "groups")
 
     grouped = (
-        merged.select("shingle", "set_id").distinct()
+        merged.drop("least").distinct()
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
@@ -242,15 +295,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         .where("x < y").select("shingle")
     )
     grouped = stored(grouped.join(open_lists, "shingle"), "open")
-    parts = grouped.select("shingle", "component").distinct()
-    across = (
-        parts.withColumnRenamed("component", "x")
-        .join(parts.withColumnRenamed("component", "y"), "shingle").where("x < y")
-        .join(grouped.select("shingle", F.col("component").alias("x"), F.col("set_id").alias("a")), ["shingle", "x"])
-        .join(grouped.select("shingle", F.col("component").alias("y"), F.col("set_id").alias("b")), ["shingle", "y"])
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    more = _verified(stored(_within_reach(across, sets), "across"), sets, rows)
+    more = _verified(stored(_within_reach(_across(grouped), sets), "across"), sets, rows)
     labels = groups if more.isEmpty() else components(links.union(more))
 
     owned = labels.withColumnRenamed("node", "set_id").join(sets, "set_id")
