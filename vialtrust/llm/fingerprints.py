@@ -16,7 +16,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -32,10 +32,10 @@ def _terms(text: Column) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    """Hashes of all runs of SHINGLE_WORDS words; a shorter text is one run, even a blank one."""
+    """Hashes of all runs of SHINGLE_WORDS words; a shorter text is one run, a blank one a null."""
     runs = F.slice(words, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
     hashes = F.transform(runs, lambda _, i: F.xxhash64(*(F.get(F.col(words), i + k) for k in range(SHINGLE_WORDS))))
-    return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
+    return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(None).cast("long")))
 
 
 def _uniform(seed: int) -> tuple[Column, Column]:
@@ -48,6 +48,11 @@ def _uniform(seed: int) -> tuple[Column, Column]:
     )
 
 
+def partitions(spark: SparkSession) -> int:
+    """Partitions for texts whose every word becomes a row: four times the usual number."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fingerprints(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -62,12 +67,13 @@ def fingerprints(
     not read. With `distributed`, rows are taken to be partitioned by id already, as after
     a join on it, and texts are not shuffled again.
     """
-    rows = documents if distributed else documents.repartition(id_column)
+    rows = documents if distributed else documents.repartition(partitions(documents.sparkSession), id_column)
     texts = F.explode(F.array(*(F.struct(F.lit(k).alias("which"), F.col(name).alias("text")) for k, name in enumerate(text_columns))))
-    rows = rows.select(F.col(id_column).alias("id"), F.xxhash64(*text_columns).alias("version"), texts.alias("t"))
-    words = rows.select("id", "version", "t.which", _terms(F.col("t.text")).alias("words"))
-    terms = words.select("id", "version", "which", F.explode(_shingles("words")).alias("term"), (F.size("words") == 0).alias("blank"))
-    weighted = terms.groupBy("id", "version", "which", "term", "blank").agg(F.count("*").alias("weight"))
+    version = F.shiftleft(F.xxhash64(*text_columns), 8) + F.col("t.which")
+    rows = rows.select("*", texts.alias("t")).select(F.col(id_column).alias("id"), version.alias("version"), "t.text")
+    words = rows.select("id", "version", _terms(F.col("text")).alias("words"))
+    terms = words.select("id", "version", F.explode(_shingles("words")).alias("term"))
+    weighted = terms.groupBy("id", "version", "term").agg(F.count("*").alias("weight"))
 
     (a, b), (c, d), (beta, _) = _uniform(1), _uniform(2), _uniform(3)
     ranked = (
@@ -77,17 +83,19 @@ def fingerprints(
     )
     # The rank, as a whole number, stands above the 16 bits of the mark, so that the cell's
     # choice is a plain minimum.
-    mark = F.when(F.col("blank"), F.lit(_NO_MARK)).otherwise(F.pmod(F.xxhash64("term", "level"), F.lit(_NO_MARK)))
-    packed = F.shiftleft(((F.col("rank") + 512) * float(1 << 36)).cast("long"), 16) + mark
+    mark = F.when(F.col("term").isNull(), F.lit(_NO_MARK)).otherwise(F.pmod(F.xxhash64("term", "level"), F.lit(_NO_MARK)))
+    rank = F.when(F.col("term").isNull(), 0.0).otherwise(F.col("rank"))
+    packed = F.shiftleft(((rank + 512) * float(1 << 36)).cast("long"), 16) + mark
     cells = (
-        ranked.withColumn("cell", F.pmod(F.shiftright("term", 7), F.lit(CELLS)).cast("int"))
-        .groupBy("id", "version", "which", "cell")
+        ranked.withColumn("cell", F.coalesce(F.shiftright("term", 7).bitwiseAND(F.lit(CELLS - 1)), F.lit(0)).cast("int"))
+        .groupBy("id", "version", "cell")
         .agg(F.pmod(F.min(packed), F.lit(1 << 16)).alias("mark"))
         .withColumn("mark", F.when(F.col("mark") == _NO_MARK, EMPTY).otherwise(F.lower(F.lpad(F.hex("mark"), 4, "0"))))
     )
-    found = cells.groupBy("id", "version").agg(
+    which = F.col("version").bitwiseAND(F.lit(255))
+    found = cells.groupBy("id", F.shiftright("version", 8)).agg(
         *(
-            F.map_from_entries(F.collect_list(F.when(F.col("which") == k, F.struct("cell", "mark")))).alias(f"cells{k}")
+            F.map_from_entries(F.collect_list(F.when(which == k, F.struct("cell", "mark")))).alias(f"cells{k}")
             for k in range(len(text_columns))
         ),
     )
