@@ -1,9 +1,14 @@
 """Delivered CSV files held as lines; the rows are made up for the test."""
 
+import csv
 import datetime as dt
 import hashlib
+import io
+
+from pyspark.sql import functions as F
 
 from vialtrust.sources import csv_lines as CSV
+from vialtrust.sources.csv_lines import split_fields
 
 T1 = dt.datetime(2025, 3, 1, 3, 0, 0)
 T2 = dt.datetime(2025, 3, 2, 3, 0, 0)
@@ -58,3 +63,19 @@ def test_checksums_and_redeliveries(spark):
         assert sums[(name, landed)] == (len(content), expected)
     red = [(r.file_name, r.entregas, r.identicas) for r in CSV.redelivered_files(CSV.file_checksums(lines)).collect()]
     assert red == [("runt_registros_20250301_r3.csv", 2, True)]
+
+
+def test_fields_agree_with_the_csv_module(spark):
+    fields = [
+        ["", "a", "b"], ["", "", ""], ["a", "b", ""], ['say "no"', "x,y", "z"], ["", ",", '"'], ['"', '""', ""],
+        ["x" * 50_000 + ',"' + "y" * 10, "b", "c"], ["plain"], ['5" pipe', "b"], ["", '",', "a"],
+    ]
+    lines = []
+    for k, row in enumerate(fields):
+        for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+            out = io.StringIO()
+            csv.writer(out, quoting=quoting, lineterminator="").writerow(row)
+            lines.append((k, out.getvalue()))
+    lines.append((8, '5" pipe,b'))
+    found = spark.createDataFrame(lines, "k int, line string").select("k", split_fields(F.col("line")).alias("f")).collect()
+    assert [(r.k, r.f) for r in found] == [(k, fields[k]) for k, _ in lines]

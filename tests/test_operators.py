@@ -56,3 +56,19 @@ def test_exact_quantiles_match_numpy(spark):
         n, *qs = got[g]
         assert n == len(values)
         assert np.allclose(qs, np.quantile(values, [0.25, 0.5, 0.75]))
+
+
+def test_dense_key_keeps_every_row_with_wide_columns(spark):
+    rows = spark.range(120_000).select(
+        F.xxhash64("id").alias("k"), *(F.concat(F.lit(f"{c}-"), F.sha2(F.col("id").cast("string"), 256)).alias(f"c{c}") for c in range(4))
+    )
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for partitions, coalesce in (("8", "true"), ("16", "false")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+            keyed = dense_key(rows, [F.col("k")], "sk").toPandas().sort_values("k")
+            assert keyed["sk"].tolist() == list(range(1, 120_001))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -21,8 +21,8 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int
     """scale * numerator / denominator rounded half up to 2 places, null when the
     denominator is 0 or null. Uses integer arithmetic, so ties round exactly."""
     n, d = col_of(numerator).cast("long"), col_of(denominator).cast("long")
-    hundredths = (F.lit(200 * scale) * n + d).cast("long") / (F.lit(2) * d)
-    whole = F.floor(hundredths)
+    twice = F.lit(200 * scale) * n + d
+    whole = (twice - F.pmod(twice, F.lit(2) * d)) / (F.lit(2) * d)
     return F.when(d > 0, (whole / F.lit(100.0)).cast("double"))
 
 

@@ -131,12 +131,12 @@ def compliance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Citizens per risk tier: the headline answer of the workload."""
-    return C.risk_distribution(_w(spark, base_dir).compliance)
+    return C.risk_distribution(_w(spark, base_dir).citizen_status)
 
 
 def registry_inconsistencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Citizens whose licence status disagrees with their training."""
-    return C.registry_inconsistencies(_w(spark, base_dir).compliance)
+    return C.registry_inconsistencies(_w(spark, base_dir).citizen_status)
 
 
 def citizen_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,26 +217,26 @@ def export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def measures_general(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.measures_general(_w(spark, base_dir).compliance)
+    return R.measures_general(_w(spark, base_dir).citizen_status)
 
 
 def measures_exams(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _w(spark, base_dir)
-    return R.measures_exams(w.compliance, w.fact_exams)
+    return R.measures_exams(w.citizen_status, w.silver_exams)
 
 
 def measures_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _w(spark, base_dir)
-    return R.measures_classes(w.compliance, w.fact_classes)
+    return R.measures_classes(w.citizen_status, w.silver_classes)
 
 
 def measures_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _w(spark, base_dir)
-    return R.measures_licenses(w.compliance, w.dim_license)
+    return R.measures_licenses(w.citizen_status, w.silver_licenses)
 
 
 def measures_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.measures_fraud(_w(spark, base_dir).fraud_alerts)
+    return R.measures_fraud(_w(spark, base_dir).alert_hits)
 
 
 def star_slice_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def exam_slice_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_digest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.alert_digest(_w(spark, base_dir).fraud_alerts)
+    return R.alert_digest(_w(spark, base_dir).alert_hits)
 
 
 def alert_timeline_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +395,7 @@ def alert_review_precision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def citizen_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RV.citizen_anomaly_scores(_w(spark, base_dir).compliance)
+    return RV.citizen_anomaly_scores(_w(spark, base_dir).citizen_status)
 
 
 def approx_citizens_per_source(spark: SparkSession, base_dir: str) -> DataFrame:

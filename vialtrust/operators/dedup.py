@@ -26,8 +26,3 @@ def superseded_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     w = Window.partitionBy(*keys).orderBy(*order)
     ranked = df.withColumn("_rank", F.row_number().over(w)).withColumn(winner_col, F.first(winner_value).over(w))
     return ranked.filter(F.col("_rank") > 1).drop("_rank")
-
-
-def with_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Attach max(value) over rows sharing `keys` (nulls equal) without collapsing them."""
-    return df.withColumn(out, F.max(value).over(Window.partitionBy(*keys)))

@@ -74,61 +74,45 @@ def risk_tier(complete, active):
     )
 
 
-def compliance(dim_cit: DataFrame, exams_sum: DataFrame, classes_sum: DataFrame, licenses: DataFrame) -> DataFrame:
-    """One row per citizen: exam, class and licence status, completion, registry
-    inconsistency and risk tier. All inputs hold one row per citizen, so the three left
-    joins on the citizen key are free of skew."""
-    lic = licenses.select("ID_ciudadano", "estado_licencia_norm", "licencia_activa", "dias_desde_actualizacion")
-    joined = (
-        dim_cit.select("sk_ciudadano", "ID_ciudadano")
-        .join(exams_sum, "ID_ciudadano", "left")
-        .join(classes_sum, "ID_ciudadano", "left")
-        .join(lic, "ID_ciudadano", "left")
-        .withColumn("crc_completo", F.coalesce(F.col("crc_completo"), F.lit(False)))
-        .withColumn("cea_completo", F.coalesce(F.col("cea_completo"), F.lit(False)))
-    )
-    complete = F.col("crc_completo") & F.col("cea_completo")
-    active = F.coalesce(F.col("licencia_activa"), F.lit(False))
-    return (
-        joined.withColumn("proceso_completo", complete)
-        .withColumn("inconsistencia_runt", complete != active)
-        .withColumn("nivel_riesgo", risk_tier(complete, active))
-        .select(*COMPLIANCE_COLUMNS)
-    )
+def citizen_status(exams_sum: DataFrame, classes_sum: DataFrame, licenses: DataFrame) -> DataFrame:
+    """The compliance table without its key, built from the per-citizen summaries alone.
 
-
-def compliance_keyed(exams_sum: DataFrame, classes_sum: DataFrame, licenses: DataFrame) -> DataFrame:
-    """The compliance table built from the per-citizen summaries alone.
-
-    The citizen key follows the citizen dimension's order (citizens with a class by ID,
-    then with an exam but no class by ID, then licence-only by update date descending and
-    ID), and that order can be read off the joined summaries. So the curated tables are
-    each scanned once, by their summary, instead of once more for the dimension."""
+    `_grp` and `_neg_day` give, with the ID, the order of the citizen dimension: citizens
+    with a class by ID, then with an exam but no class by ID, then licence-only by update
+    date descending and ID. So the curated tables are each scanned once, by their summary.
+    """
     lic = licenses.select(
         "ID_ciudadano", "estado_licencia_norm", "licencia_activa", "dias_desde_actualizacion", "fecha_actualizacion_date"
     )
     spine = (
         classes_sum.withColumn("_has_class", F.lit(True))
         .join(exams_sum.withColumn("_has_exam", F.lit(True)), "ID_ciudadano", "full")
-        .join(lic.withColumn("_has_lic", F.lit(True)), "ID_ciudadano", "full")
+        .join(lic, "ID_ciudadano", "full")
     )
     grp = F.when(F.col("_has_class"), 1).when(F.col("_has_exam"), 2).otherwise(3)
     neg_day = F.when(grp == 3, -F.datediff(F.col("fecha_actualizacion_date"), F.lit("1970-01-01").cast("date")))
-    keyed = dense_key(spine.withColumn("_grp", grp).withColumn("_neg_day", neg_day),
-                      [F.col("_grp"), F.col("_neg_day"), F.col("ID_ciudadano")], "sk_ciudadano")
-    joined = keyed.withColumn("crc_completo", F.coalesce(F.col("crc_completo"), F.lit(False))).withColumn(
-        "cea_completo", F.coalesce(F.col("cea_completo"), F.lit(False))
-    )
-    complete = F.col("crc_completo") & F.col("cea_completo")
+    crc, cea = (F.coalesce(F.col(c), F.lit(False)) for c in ("crc_completo", "cea_completo"))
     active = F.coalesce(F.col("licencia_activa"), F.lit(False))
+    complete = F.col("crc_completo") & F.col("cea_completo")
     return (
-        joined.withColumn("proceso_completo", complete)
+        spine.withColumn("_grp", grp)
+        .withColumn("_neg_day", neg_day)
+        .withColumn("crc_completo", crc)
+        .withColumn("cea_completo", cea)
+        .withColumn("proceso_completo", complete)
         .withColumn("inconsistencia_runt", complete != active)
         .withColumn("nivel_riesgo", risk_tier(complete, active))
-        .select(*COMPLIANCE_COLUMNS)
+        .select("_grp", "_neg_day", *(c for c in COMPLIANCE_COLUMNS if c != "sk_ciudadano"))
     )
 
 
+def compliance(status: DataFrame) -> DataFrame:
+    """One row per citizen: exam, class and licence status, completion, registry
+    inconsistency and risk tier, keyed like the citizen dimension."""
+    keyed = dense_key(status, [F.col("_grp"), F.col("_neg_day"), F.col("ID_ciudadano")], "sk_ciudadano")
+    return keyed.select(*COMPLIANCE_COLUMNS)
+
+
 def risk_distribution(comp: DataFrame) -> DataFrame:
     """Citizens per risk tier."""
     return comp.groupBy("nivel_riesgo").agg(F.count(F.lit(1)).alias("ciudadanos"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +42,15 @@ def fast_completion(classes: DataFrame, max_days: int) -> DataFrame:
     )
 
 
-def license_without_exam(comp: DataFrame, exams: DataFrame) -> DataFrame:
-    """active licence and no curated exam at all (an anti join)."""
-    examined = exams.select("ID_ciudadano").distinct()
-    return (
-        comp.filter(F.col("licencia_activa"))
-        .join(examined, "ID_ciudadano", "left_anti")
-        .select(
-            "ID_ciudadano",
-            "sk_ciudadano",
-            F.lit(F3_CODE).alias("tipo_alerta"),
-            F.lit(F3_DETAIL).alias("detalle"),
-            F.lit(F3_SEVERITY).alias("severidad"),
-        )
+def license_without_exam(citizens: DataFrame, order: Sequence[str] = ("sk_ciudadano",)) -> DataFrame:
+    """active licence and no curated exam at all, read off the citizens' status.
+    `order` names the columns that later place the alerts."""
+    return citizens.filter(F.col("licencia_activa") & F.col("total_examenes").isNull()).select(
+        "ID_ciudadano",
+        *order,
+        F.lit(F3_CODE).alias("tipo_alerta"),
+        F.lit(F3_DETAIL).alias("detalle"),
+        F.lit(F3_SEVERITY).alias("severidad"),
     )
 
 
@@ -102,18 +99,26 @@ def instructor_overload(classes: DataFrame, max_classes: int) -> DataFrame:
     )
 
 
-def fraud_alerts(f2: DataFrame, f3: DataFrame, f4: DataFrame, f5: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """All rule hits keyed 1..N: F2 by ID, F3 by citizen key, F4 by (ID, type, day),
-    F5 by (instructor, day); stamped with the run time. Typed even when empty."""
-    no_str, no_date = F.lit(None).cast("string"), F.lit(None).cast("date")
-    base = ["ID_ciudadano", "tipo_alerta", "detalle", "severidad"]
-    hits = (
-        f2.select(*base, F.lit(1).alias("_rule"), F.col("ID_ciudadano").alias("_k1"), no_str.alias("_k2"), no_date.alias("_k3"))
-        .unionByName(f3.select(*base, F.lit(2).alias("_rule"), F.col("sk_ciudadano").alias("_k1"), no_str.alias("_k2"), no_date.alias("_k3")))
-        .unionByName(f4.select(*base, F.lit(3).alias("_rule"), F.col("ID_ciudadano").alias("_k1"), F.col("tipo_examen_norm").alias("_k2"), F.col("fecha_date").alias("_k3")))
-        .unionByName(f5.select(*base, F.lit(4).alias("_rule"), F.lit(None).cast("bigint").alias("_k1"), F.col("instructor_norm").alias("_k2"), F.col("fecha_date").alias("_k3")))
+def alert_hits(f2: DataFrame, f3: DataFrame, f4: DataFrame, f5: DataFrame) -> DataFrame:
+    """All rule hits with the columns that order them: F2 by ID, F3 as in the citizen
+    dimension, F4 by (ID, type, day), F5 by (instructor, day). Typed even when empty."""
+
+    def hits(found: DataFrame, rule: int, **places: str) -> DataFrame:
+        kinds = {"_grp": "int", "_neg_day": "int", "_k1": "bigint", "_k2": "string", "_k3": "date"}
+        order = [(F.col(places[c]) if c in places else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        return found.select("ID_ciudadano", "tipo_alerta", "detalle", "severidad", F.lit(rule).alias("_rule"), *order)
+
+    return (
+        hits(f2, 1, _k1="ID_ciudadano")
+        .unionByName(hits(f3, 2, _grp="_grp", _neg_day="_neg_day", _k1="ID_ciudadano"))
+        .unionByName(hits(f4, 3, _k1="ID_ciudadano", _k2="tipo_examen_norm", _k3="fecha_date"))
+        .unionByName(hits(f5, 4, _k2="instructor_norm", _k3="fecha_date"))
     )
-    keyed = dense_key(hits, [F.col("_rule"), F.col("_k1"), F.col("_k2"), F.col("_k3")], "sk_alerta")
+
+
+def fraud_alerts(hits: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """All rule hits keyed 1..N in their order and stamped with the run time."""
+    keyed = dense_key(hits, [F.col(c) for c in ("_rule", "_grp", "_neg_day", "_k1", "_k2", "_k3")], "sk_alerta")
     return keyed.select(
         "sk_alerta",
         F.col("ID_ciudadano").cast("bigint").alias("ID_ciudadano"),

@@ -115,7 +115,9 @@ def _date_keys(dim_dt: DataFrame, as_col: str) -> DataFrame:
 def fact_classes(classes: DataFrame, dim_cit: DataFrame, dim_dt: DataFrame, dim_ins: DataFrame) -> DataFrame:
     """One row per curated class with its citizen, date and instructor keys."""
     keyed = dense_key(
-        classes,
+        classes.select(
+            "ID_ciudadano", "fecha_date", "clase_norm", "instructor_norm", "horas", "es_practica", "horas_acum_ciudadano"
+        ),
         [F.col("ID_ciudadano"), F.col("fecha_date"), F.col("clase_norm").asc_nulls_last()],
         "sk_fact_cea",
     )
@@ -140,7 +142,7 @@ def fact_classes(classes: DataFrame, dim_cit: DataFrame, dim_dt: DataFrame, dim_
 def fact_exams(exams: DataFrame, dim_cit: DataFrame, dim_dt: DataFrame) -> DataFrame:
     """One row per curated exam with its citizen and date keys."""
     keyed = dense_key(
-        exams,
+        exams.select("ID_ciudadano", "fecha_date", "tipo_examen_norm", "resultado_aprobado", "examenes_aprobados_acum"),
         [F.col("ID_ciudadano"), F.col("fecha_date"), F.col("tipo_examen_norm").asc_nulls_last()],
         "sk_fact_crc",
     )
@@ -160,8 +162,9 @@ def fact_exams(exams: DataFrame, dim_cit: DataFrame, dim_dt: DataFrame) -> DataF
 
 def dim_license(licenses: DataFrame, dim_cit: DataFrame, dim_dt: DataFrame) -> DataFrame:
     """Current licence per citizen (type 1) keyed by update date descending, then ID."""
+    columns = ["estado_licencia_norm", "licencia_activa", "dias_desde_actualizacion"]
     keyed = dense_key(
-        licenses, [F.col("fecha_actualizacion_date").desc(), F.col("ID_ciudadano")], "sk_runt"
+        licenses.select("ID_ciudadano", "fecha_actualizacion_date", *columns), [F.col("fecha_actualizacion_date").desc(), F.col("ID_ciudadano")], "sk_runt"
     )
     joined = keyed.join(_citizen_keys(dim_cit), "ID_ciudadano", "left").join(
         _date_keys(dim_dt, "fecha_actualizacion_date"), "fecha_actualizacion_date", "left"

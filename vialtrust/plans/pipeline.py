@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, DEFAULT_PARAMS, EXAMS, FEEDS, LICENSES, RunParams
 from vialtrust.plans import bronze as B
+from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
 from vialtrust.plans import quality as QL
 from vialtrust.plans import reporting as R
@@ -117,6 +118,13 @@ def run_silver(job: JobRun) -> None:
     job.log(QL.domain_violations(stored.silver_exams).withColumn("_run_version", F.lit(job.version)), "domain_violations")
 
 
+FOREIGN_KEYS = {
+    "fact_classes": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date", "sk_instructor": "dim_instructor"},
+    "fact_exams": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date"},
+    "dim_license": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date"},
+}
+
+
 def run_gold(job: JobRun) -> DataFrame:
     """Build the star schema from stored silver; check keys are 1..N and foreign keys resolve."""
     w = _stored_workload(job, SILVER_NAMES)
@@ -135,11 +143,14 @@ def run_gold(job: JobRun) -> DataFrame:
         if r.n and (r.lo != 1 or r.hi != r.n or r.d != r.n):
             raise AssertionError(f"{name}: surrogate keys are not 1..{r.n}")
         counts.append((name, r.n))
-    orphans = (
-        job.read("fact_cea_clases").join(job.read("dim_ciudadano"), "sk_ciudadano", "left_anti").count()
-        + job.read("fact_crc_examenes").join(job.read("dim_ciudadano"), "sk_ciudadano", "left_anti").count()
-        + job.read("fact_cea_clases").filter("sk_instructor IS NOT NULL").join(job.read("dim_instructor"), "sk_instructor", "left_anti").count()
-    )
+    orphans = 0
+    for attr, foreign in FOREIGN_KEYS.items():
+        rows = job.read(GOLD_NAMES[attr])
+        for key, dimension in foreign.items():
+            known = job.read(GOLD_NAMES[dimension]).select(key)
+            # Only the instructor may be unknown; every other key must be there.
+            checked = rows.filter(F.col(key).isNotNull()) if key == "sk_instructor" else rows
+            orphans += checked.join(known, key, "left_anti").count()
     if orphans:
         raise AssertionError(f"{orphans} fact rows with a key missing from its dimension")
     return job.spark.createDataFrame(counts, "tabla string, filas bigint")
@@ -149,9 +160,10 @@ def run_quality(job: JobRun) -> DataFrame:
     """Compliance, alerts, quality report and KPIs from the stored silver and gold."""
     w = _stored_workload(job, {**SILVER_NAMES, **GOLD_NAMES, "bronze_exams": BRONZE_NAMES[EXAMS.name]})
     job.publish(w.compliance, "tabla_cumplimiento")
-    w.__dict__["compliance"] = job.read("tabla_cumplimiento")
-    job.publish(w.fraud_alerts, "alertas_fraude")
-    w.__dict__["fraud_alerts"] = job.read("alertas_fraude")
+    hits = w.alert_hits
+    w.__dict__["compliance"] = w.__dict__["citizen_status"] = job.read("tabla_cumplimiento")
+    job.publish(FR.fraud_alerts(hits, job.params.run_ts), "alertas_fraude")
+    w.__dict__["fraud_alerts"] = w.__dict__["alert_hits"] = job.read("alertas_fraude")
     job.publish(w.quality_report, "reporte_calidad", "json", **sinks.json_report_options())
     for name in w.profiled_tables:
         job.publish(w.quality_report.filter(F.col("tabla") == name).coalesce(1), f"reporte_calidad_{name}", "json",
@@ -183,7 +195,7 @@ def run_exposure(job: JobRun) -> str:
     comp = job.read("tabla_cumplimiento")
     alerts = job.read("alertas_fraude")
     dataset = job.publish(R.export_compliance(comp), R.EXPORT_COMPLIANCE_NAME, "csv", **sinks.csv_options())
-    job.publish(alerts.coalesce(1), R.EXPORT_ALERTS_NAME, "csv", **sinks.csv_options())
+    job.publish(alerts, R.EXPORT_ALERTS_NAME, "csv", **sinks.csv_options())
     kpis = R.kpis(comp, alerts, job.params.run_ts)
     job.publish(R.executive_summary(kpis, job.params.run_ts, dataset).coalesce(1), "resumen_ejecutivo", "json",
                 **sinks.json_report_options())

@@ -64,7 +64,7 @@ def silver_classes(bronze: DataFrame) -> DataFrame:
     """Latest row per (citizen, kind, day), practice flag and running hours per citizen."""
     columns = [*bronze.columns, "clase_norm", "instructor_norm", "fecha_date", "es_practica", "horas_acum_ciudadano"]
     latest = keep_latest(
-        normalized_classes(bronze).repartition("ID_ciudadano", "fecha_date"),
+        normalized_classes(bronze),
         ["ID_ciudadano", "clase_norm", "fecha_date"],
         latest_first(),
     )
@@ -86,7 +86,7 @@ def silver_exams(bronze: DataFrame) -> DataFrame:
         *bronze.columns, "tipo_examen_norm", "resultado_norm", "fecha_date", "resultado_aprobado", "examenes_aprobados_acum",
     ]
     latest = keep_latest(
-        normalized_exams(bronze).repartition("ID_ciudadano", "fecha_date"),
+        normalized_exams(bronze),
         ["ID_ciudadano", "tipo_examen_norm", "fecha_date"],
         latest_first(),
     )

@@ -167,7 +167,12 @@ class Workload:
 
     @cached_property
     def compliance(self) -> DataFrame:
-        return self._layer(C.compliance_keyed(self.exam_summary, self.class_summary, self.silver_licenses), "compliance")
+        return self._layer(C.compliance(self.citizen_status), "compliance")
+
+    @cached_property
+    def citizen_status(self) -> DataFrame:
+        """Compliance without its key, for results that don't show one."""
+        return C.citizen_status(self.exam_summary, self.class_summary, self.silver_licenses)
 
     # ---- fraud -----------------------------------------------------------------------
     @cached_property
@@ -176,7 +181,7 @@ class Workload:
 
     @cached_property
     def fraud_license_without_exam(self) -> DataFrame:
-        return FR.license_without_exam(self.compliance, self.silver_exams)
+        return FR.license_without_exam(self.compliance)
 
     @cached_property
     def fraud_contradictory_results(self) -> DataFrame:
@@ -188,18 +193,22 @@ class Workload:
 
     @cached_property
     def fraud_alerts(self) -> DataFrame:
-        return self._layer(FR.fraud_alerts(
+        return self._layer(FR.fraud_alerts(self.alert_hits, self.params.run_ts), "fraud_alerts")
+
+    @cached_property
+    def alert_hits(self) -> DataFrame:
+        """The alerts without key and run time, for results that only count them."""
+        return FR.alert_hits(
             self.fraud_fast_completion,
-            self.fraud_license_without_exam,
+            FR.license_without_exam(self.citizen_status, ("_grp", "_neg_day")),
             self.fraud_contradictory_results,
             self.fraud_instructor_overload,
-            self.params.run_ts,
-        ), "fraud_alerts")
+        )
 
     # ---- reports ---------------------------------------------------------------------
     @cached_property
     def kpis(self) -> DataFrame:
-        return R.kpis(self.compliance, self.fraud_alerts, self.params.run_ts)
+        return R.kpis(self.citizen_status, self.alert_hits, self.params.run_ts)
 
     @property
     def dataset_path(self) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the session's checkpoint folder.
+
+    Where none is configured, a local session gets a temporary folder. A cluster must
+    configure `spark.checkpoint.dir`, because its executors share no local disk.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vialtrust-"))
+        root = checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet into the shared folder and read it back: for results that
+    later steps must all see in the same state, or that would be computed several times."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
     """Cut the lineage of a layer used by several later steps: write it as Parquet into
     the configured shared checkpoint folder and read it back. Without such a folder the

@@ -19,9 +19,10 @@ from vialtrust.functions import na_to_null
 
 DELIVERY = ("file_name", "landed_at")
 BYTE_ORDER_MARK = "﻿"
-# One CSV field after the start of the line or a comma: a double-quoted field (a doubled
-# quote inside is a quote) or a run of characters other than commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Stands for a comma between fields while a line is taken apart. Unicode reserves it for
+# internal use, so no text holds it.
+_BETWEEN = "\ufdd0"
+_OUTSIDE, _INSIDE, _CLOSED = 0, 1, 2
 _FEED_PREFIX = r"^(" + "|".join(s.name for s in FEEDS) + r")_"
 
 # Business columns of the parsed feed records, the union over the three feeds.
@@ -32,15 +33,37 @@ RECORD_COLUMNS = (
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line, quotes removed and doubled quotes unescaped; untrimmed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
+    """CSV fields of a line, quotes removed and doubled quotes unescaped; untrimmed.
+
+    A line with quotes is cut at them and put together again piece by piece: a quote at the
+    start of a field opens it, the next one closes it, two in a row inside are one quote,
+    and any other is plain text. The work grows with the quotes, not with a field's length.
+    """
+    pieces = F.split(line, '"', -1)
+
+    def commas(text: Column) -> Column:
+        return F.replace(text, F.lit(","), F.lit(_BETWEEN))
+
+    def add(state: Column, piece: Column) -> Column:
+        text, mode = state["text"], state["mode"]
+        opens = (mode == _OUTSIDE) & ((text == "") | text.endswith(_BETWEEN))
+        return F.struct(
+            F.when(mode == _INSIDE, F.concat(text, commas(piece)))
+            .when(mode == _CLOSED, F.concat(text, F.lit('"'), piece))
+            .when(opens, F.concat(text, piece))
+            .otherwise(F.concat(text, F.lit('"'), commas(piece)))
+            .alias("text"),
+            F.when(mode == _INSIDE, F.when(piece == "", _CLOSED).otherwise(_OUTSIDE))
+            .when((mode == _CLOSED) | opens, _INSIDE)
+            .otherwise(_OUTSIDE)
+            .alias("mode"),
+        )
+
+    start = F.struct(commas(F.get(pieces, F.lit(0))).alias("text"), F.lit(_OUTSIDE).alias("mode"))
+    quoted = F.aggregate(
+        F.slice(pieces, F.lit(2), F.size(pieces)), start, add, lambda state: F.split(state["text"], _BETWEEN, -1)
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def feed_of(file_name: Column) -> Column:
