@@ -1,46 +1,19 @@
-"""Where operators keep intermediate tables and files that all executors must reach."""
+"""Intermediate tables in the shared folder, and joins of long rows with narrow ones."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrust.session import checkpoint_dir
+from vialtrust.session import shared_folder
+from vialtrust.session import store as stored
+
+__all__ = ["joined", "shared_folder", "stored"]
 
 #: Up to so many narrow rows are sent to all executors; larger tables are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name under the session's checkpoint folder.
-
-    Where none is configured, a local session gets a temporary folder. A cluster must
-    configure `spark.checkpoint.dir`, because its executors share no local disk.
-    """
-    root = checkpoint_dir(spark)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = "file://" + tempfile.mkdtemp(prefix="vialtrust-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet into the shared folder and read it back.
-
-    Later steps read the table instead of computing it again, and it survives lost
-    executors.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def joined(large: DataFrame, stored_rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table of long rows with a stored table of narrow ones.
 
