@@ -16,7 +16,7 @@ from vialtrust.llm.main_text import parse, text_within
 from vialtrust.llm.mixing import rake
 from vialtrust.llm.quality import fit_quality, quality_score
 from vialtrust.llm.storage import shared_folder
-from vialtrust.llm.token_files import read_token_files, write_token_files
+from vialtrust.llm.token_files import WordEncoder, read_token_files, write_token_files
 from vialtrust.llm.url_rules import judge_urls
 
 WORDS = [f"{a}{b}" for a in ("ba", "ko", "ri", "tu", "ze", "mi") for b in ("lan", "sor", "tep", "vim", "dox", "gar", "hul")]
@@ -177,3 +177,14 @@ def test_raking_meets_all_targets(spark):
         got = kept.groupby(raked[key]).sum() / kept.sum()
         assert all(abs(got[name] - x) < 0.01 for name, x in wanted.items())
     assert raked.probability.between(0, 1).all()
+
+
+def test_words_encoded_once_give_the_ids_of_the_whole_text():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pool, rng = "abzABZéÉßİıſ'stre.,!-_ \t\n019\u0301 ªµŸ日<|>", random.Random(5)
+    texts = ["", " ", "DON'T' we'll''", "<|endoftext|>", "a" * 300 + " " + "B" * 70 + "!", "\x00 a\x1cb \x85"]
+    texts += ["".join(rng.choices(pool, k=rng.randint(0, 30))) for _ in range(5000)]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):
+        found = encoder.encode(texts)
+        assert [memoryview(x).cast("I").tolist() for x in found] == [x.ids for x in whole]

@@ -14,9 +14,10 @@ of successful attempts are listed in the manifest.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -34,8 +35,10 @@ FRAME_TOKENS = 1 << 18
 INDEX_MAGIC = 0x184D2A5D
 SEEK_TABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+CACHED_LETTERS = 1_000_000
 _BATCH_CHARS = 1 << 21
+_JOINED_WORDS = 1000
 
 _MANIFEST = "path string, first_id long, n_documents long, n_tokens long"
 
@@ -43,8 +46,10 @@ _MANIFEST = "path string, first_id long, n_documents long, n_tokens long"
 class WordEncoder:
     """Encodes texts word by word through the tokenizer, each distinct word once.
 
-    The tokenizer's pattern never joins characters across ASCII blanks, so the ids of a
-    text are those of its words in a row.
+    The tokenizer's pattern never joins characters across ASCII blanks, nor a Latin letter
+    and the ASCII marks behind it, and it ignores case. So the ids of a text are those of
+    its words in a row, and words that differ in case or final marks share their letters'
+    ids.
     """
 
     def __init__(self, path: str):
@@ -53,37 +58,60 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.letters: dict[str, bytes] = {}
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        pieces = list(pieces)
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {piece: np.array(x.ids, "<u4").tobytes() for piece, x in zip(pieces, found, strict=True)}
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
-        for word in words:
-            text = word.decode()
-            core = text.rstrip(".,")
-            if core.isalpha() and core < "ɐ" and max(core) < "ɐ":
-                parts[word] = (core.lower() if core.isascii() else core, text[len(core) :])
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4") for x in found]
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode many words of letters in one call and cut the ids where words end."""
+        for k in range(0, len(words), _JOINED_WORDS):
+            part = words[k : k + _JOINED_WORDS]
+            ids = self._ids([" ".join(part)])[0]
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(part):
+                body, places = ids.tobytes(), [0, *ends.tolist()]
+                self.letters.update(zip(part, map(body.__getitem__, map(slice, places, places[1:])), strict=True))
             else:
-                parts[word] = (text, "")
-        pieces = self._encode({piece for pair in parts.values() for piece in pair})
-        self.known.update({word: pieces[a] + pieces[b] for word, (a, b) in parts.items()})
+                self.letters.update(zip(part, (x.tobytes() for x in self._ids(part)), strict=True))
+
+    def _learn(self, words: list[bytes]) -> None:
+        cores, rests = [], []
+        for text in b" ".join(words).decode().split(" "):
+            core = text.rstrip(string.punctuation)
+            if core.isalpha() and (core.isascii() or max(core) < "\u0130"):
+                cores.append(core.lower())
+                rests.append(text[len(core) :])
+            else:
+                cores.append("")
+                rests.append(text)
+        self.letters[""] = b""
+        self._encode_letters(list(set(cores) - self.letters.keys()))
+        others = list(set(rests))
+        ids = dict(zip(others, (x.tobytes() for x in self._ids(others)), strict=True))
+        both = map(bytes.__add__, map(self.letters.__getitem__, cores), map(ids.__getitem__, rests))
+        self.known.update(zip(words, both, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
         split = [text.encode().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {word for words in split for word in words if word not in self.known}
+        if len(self.letters) > CACHED_LETTERS:
+            self.letters.clear()
+        new = list(set().union(*split) - self.known.keys())
         if new:
             self._learn(new)
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > 64:
                 del self.known[word]
+                self.letters.pop(word.decode().rstrip(string.punctuation).lower(), None)
         return encoded
 
 
