@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,23 @@ def test_fingerprints_estimate_similarity(spark):
     assert near[40:] == [1.0, 0.0, 1.0]
 
 
+def test_repeated_passages_weigh_in_fingerprints(spark):
+    pairs = []
+    for k in range(20):
+        base, line = prose(k, 600), prose(500 + k, 5)
+        pairs.append((" ".join(base + line * 200), " ".join(base + line)))
+        pairs.append((" ".join(base + line * 200), " ".join(prose(900 + k, 600) + line * 150)))
+    table = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    marked = fingerprints(table, text_columns=["a", "b"]).orderBy("doc_id")
+    near = [r[0] for r in marked.select(likeness(F.col("a_fingerprint"), F.col("b_fingerprint"))).collect()]
+    exact = []
+    for pair in pairs:
+        a, b = (Counter(zip(*(text.split()[k:] for k in range(5)))) for text in pair)
+        exact.append((a & b).total() / (a | b).total())
+    assert all(abs(sum(near[k::2]) - sum(exact[k::2])) / 20 < 0.05 for k in range(2))
+    assert max(abs(x - y) for x, y in zip(near, exact)) < 0.25
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rows = []
     for k in range(200):

@@ -6,9 +6,10 @@ gamma variables and a uniform one. They give the term a rank that depends on its
 such a way that two texts agree on the lowest-ranked term, and on its weight class, with a
 probability equal to their generalised Jaccard similarity.
 
-The terms are dealt into cells by hash and each cell keeps its lowest-ranked term. One
-pass over the terms thus fills the whole fingerprint, where independent samples would
-rank every term anew for each of them.
+The occurrences of a term are dealt into cells in turn, from a cell that its hash picks, so
+a term that is repeated weighs in many cells. Each cell ranks its terms by the occurrences
+that it got and keeps the lowest. One pass over the terms thus fills the whole fingerprint,
+where independent samples would rank every term anew for each of them.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def _shingles(words: str) -> Column:
 
 
 def _uniform(seed: int) -> tuple[Column, Column]:
-    """Two numbers between 0 and 1 that depend on the term only."""
-    drawn = F.xxhash64(F.col("term"), F.lit(seed))
+    """Two numbers between 0 and 1 that depend on the term and the cell only."""
+    drawn = F.xxhash64(F.col("term"), F.col("cell"), F.lit(seed))
     scale = float(1 << 31)
     return (
         (drawn.bitwiseAND(F.lit((1 << 31) - 1)) + 0.5) / scale,
@@ -73,7 +74,14 @@ def fingerprints(
     rows = rows.select("*", texts.alias("t")).select(F.col(id_column).alias("id"), version.alias("version"), "t.text")
     words = rows.select("id", "version", _terms(F.col("text")).alias("words"))
     terms = words.select("id", "version", F.explode(_shingles("words")).alias("term"))
-    weighted = terms.groupBy("id", "version", "term").agg(F.count("*").alias("weight"))
+    counted = terms.groupBy("id", "version", "term").agg(F.count("*").alias("count"))
+    turns = F.sequence(F.lit(0), F.least(F.col("count"), F.lit(CELLS)).cast("int") - 1)
+    first = F.coalesce(F.shiftright("term", 7), F.lit(0))
+    weighted = counted.select("*", F.explode(turns).alias("turn")).select(
+        "id", "version", "term",
+        (first + F.col("turn")).bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell"),
+        F.shiftright(F.col("count") - F.col("turn") + (CELLS - 1), CELLS.bit_length() - 1).alias("weight"),
+    )
 
     (a, b), (c, d), (beta, _) = _uniform(1), _uniform(2), _uniform(3)
     ranked = (
@@ -87,8 +95,7 @@ def fingerprints(
     rank = F.when(F.col("term").isNull(), 0.0).otherwise(F.col("rank"))
     packed = F.shiftleft(((rank + 512) * float(1 << 36)).cast("long"), 16) + mark
     cells = (
-        ranked.withColumn("cell", F.coalesce(F.shiftright("term", 7).bitwiseAND(F.lit(CELLS - 1)), F.lit(0)).cast("int"))
-        .groupBy("id", "version", "cell")
+        ranked.groupBy("id", "version", "cell")
         .agg(F.pmod(F.min(packed), F.lit(1 << 16)).alias("mark"))
         .withColumn("mark", F.when(F.col("mark") == _NO_MARK, EMPTY).otherwise(F.lower(F.lpad(F.hex("mark"), 4, "0"))))
     )
