@@ -185,6 +185,20 @@ def test_main_text_leaves_out_what_is_around_it():
     assert text_within(parse('<div><p>open <a href="never closed'), None) == "open"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    lead, body, more = (" ".join(prose(k, length)) for k, length in enumerate((8, 200, 20)))
+    parts = f"<h1>Title</h1><p>{lead}</p><div class=body><p>{body}</p></div><div class=more><p>{more}</p></div>"
+    whole = f"Title {lead} {body} {more}"
+    for opening in ("<article>", "<main>", "<div class=post>", "<main><article>"):
+        page = parse(f"<body><nav>Menu</nav>{opening}{parts}")
+        assert text_within(page, None) == whole
+        assert text_within(page, next(x.path for x in page.containers if x.path.endswith("div.body"))) == whole
+    beside = f"<body><div>Our motto</div><article><ul><li>{body}</ul><p>{lead}</article>"
+    assert text_within(parse(beside), None) == f"{body} {lead}"
+    assert text_within(parse(f"<body><div>Our motto</div><article><p>{body}</article>"), None) == body
+    assert text_within(parse(f"<main><h1>Title</h1><article><p>{body}</article></main>"), None) == f"Title {body}"
+
+
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([(s, x, 1000 * (k + 1)) for k, (s, x) in enumerate([("a", "u"), ("a", "v"), ("b", "u"), ("b", "v")])], "source string, lang string, tokens long")
     share = {"source": {"a": 0.4, "b": 0.6}, "lang": {"u": 0.5, "v": 0.5}}

@@ -1,6 +1,6 @@
 """Main text of web pages, by agreement between the pages of a host.
 
-Every page names the smallest container that holds most of its running text. Its path of
+Every page names the smallest container that holds its whole article. Its path of
 tags and classes, without numbers, is a vote, and the votes of a host are counted in Spark.
 The pages are then read again with their host's winning path, so a page with a short
 article and much around it is cut like the others. A page without that path keeps its own
@@ -37,7 +37,7 @@ AROUND = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies reply share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Share of a page's running text that its main container must hold.
+#: Share of a page's running text that a container must hold for the search to begin there.
 MAJORITY = 0.8
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+)(?:>|\Z)""", re.S)
@@ -135,21 +135,36 @@ def parse(source: str) -> Page:
     return page
 
 
-def main_container(page: Page) -> str | None:
-    """Path of the deepest container with most of the running text; None without any."""
+def main_container(page: Page, start: str | None = None) -> str | None:
+    """Path of the container that holds the whole article; None without running text.
+
+    The search begins at `start`, or else at the deepest container with most of the running
+    text. From there it goes to the enclosing article element, and on to each parent that
+    adds running text: up to the main element, or without one no further than the article.
+    """
     totals = [0 if x.around else x.running for x in page.containers]
     for k in range(len(totals) - 1, 0, -1):
         totals[page.containers[k].parent] += totals[k]
-    if not totals[0]:
-        return None
-    fits = [k for k, total in enumerate(totals) if total >= MAJORITY * totals[0]]
-    return page.containers[max(fits, key=lambda k: (page.containers[k].depth, totals[k]))].path
+    fits = [k for k, x in enumerate(page.containers) if start is not None and x.path == start and not x.around]
+    if not fits:
+        if not totals[0]:
+            return None
+        fits = [k for k, total in enumerate(totals) if total >= MAJORITY * totals[0]]
+    chain = [max(fits, key=lambda k: (page.containers[k].depth, totals[k]))]
+    while chain[-1]:
+        chain.append(page.containers[chain[-1]].parent)
+    tags = [page.containers[k].tag for k in chain]
+    article, main = (max((at for at, tag in enumerate(tags) if tag == name), default=-1) for name in ("article", "main"))
+    found, last = chain[max(article, 0)], max(article, main)
+    for k in chain[: last + 1] if last >= 0 else chain:
+        if totals[k] > totals[found]:
+            found = k
+    return page.containers[found].path
 
 
 def text_within(page: Page, path: str | None) -> str:
-    """All text of the containers at `path`, in page order, without what is around it."""
-    if path not in {x.path for x in page.containers if not x.around}:
-        path = main_container(page)
+    """The article at `path`, or else the page's own, in page order, without what is around it."""
+    path = main_container(page, path)
     if path is None:
         return ""
     inside: list[bool] = []
