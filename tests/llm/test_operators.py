@@ -199,6 +199,16 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert text_within(parse(f"<main><h1>Title</h1><article><p>{body}</article></main>"), None) == f"Title {body}"
 
 
+def test_attributes_of_a_wrapper_do_not_discard_the_article():
+    text, short = " ".join(prose(1, 100)), " ".join(prose(2, 5))
+    wrappers = ['style="overflow:hidden"', 'aria-hidden="false"', 'class="no-sidebar"', "class='page has-sidebar'", "id=menu-open", 'data-x="a class=ad"']
+    for wrapper in wrappers:
+        for page in (f"<div {wrapper}><article><p>{text}</article></div>", f"<div {wrapper}><p>{text}</div>", f"<main><div {wrapper}><p>{text}</div></main>"):
+            assert text_within(parse(f"<body>{page}<div class=sidebar>{short}</div>"), None) == text
+    assert text_within(parse(f"<article><p>{short}</article><div class=comments><article class=comment>{text}</article></div>"), None) == short
+    assert text_within(parse(f"<div hidden><p>{text}</div><div><p>{short}</div>"), None) == short
+
+
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([(s, x, 1000 * (k + 1)) for k, (s, x) in enumerate([("a", "u"), ("a", "v"), ("b", "u"), ("b", "v")])], "source string, lang string, tokens long")
     share = {"source": {"a": 0.4, "b": 0.6}, "lang": {"u": 0.5, "v": 0.5}}

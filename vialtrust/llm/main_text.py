@@ -41,18 +41,22 @@ AROUND = frozenset(
 MAJORITY = 0.8
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+)(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>="']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
 class Container:
-    """An open or closed container: its path, and whether its text is around the article."""
+    """An open or closed container: its path, and whether its text is around the article.
+
+    `named` tells that a class or id says so, which the page's content can refute.
+    """
 
     tag: str
     path: str
     parent: int
     around: bool
+    named: bool = False
     running: int = 0
     depth: int = 0
 
@@ -65,20 +69,48 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _marks(attributes: str) -> tuple[str, bool]:
-    """First class name without digits, and whether the names mark text around an article."""
-    label, around = "", False
-    for name, *values in _NAMES.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden":
+def _marks(attributes: str) -> tuple[str, bool, bool]:
+    """First class name without digits, and whether the element itself or its class and id
+    mark text around an article."""
+    label, around, named = "", False, False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden":
             around = True
-        elif name.lower() == "role":
+        elif name == "role":
             around |= value.lower() in ("navigation", "banner", "contentinfo", "complementary", "search")
-        else:
-            around |= any(word.lower() in AROUND for word in _WORDS.findall(value))
-            if name.lower() == "class" and value.strip():
+        elif name in ("class", "id"):
+            named |= any(word.lower() in AROUND for word in _WORDS.findall(value))
+            if name == "class" and value.strip():
                 label = "." + re.sub(r"\d+", "", value.split()[0])
-    return label, around
+    return label, around, named
+
+
+def _settle_names(containers: list[Container]) -> None:
+    """Apply class and id names, except where they would exclude the article itself.
+
+    A name doesn't count on a container that holds the page's longest article element (or
+    main element, if there is no article), nor on one with most of the running text in it.
+    """
+    totals = [0 if x.around else x.running for x in containers]
+    for k in range(len(totals) - 1, 0, -1):
+        totals[containers[k].parent] += totals[k]
+    best = 0
+    for tag in ("article", "main"):
+        found = [k for k, x in enumerate(containers) if x.tag == tag and not x.named and not x.around]
+        if found:
+            best = max(found, key=totals.__getitem__)
+            break
+    holders, k = set(), best
+    while k >= 0:
+        holders.add(k)
+        k = containers[k].parent
+    inside = [False] * len(containers)
+    for k, x in enumerate(containers):
+        inside[k] = k == best or (k > 0 and inside[x.parent])
+        most = inside[k] and 2 * totals[k] > totals[best]
+        excluded = x.named and x.tag not in ("body", "article", "main") and k not in holders and not most
+        x.around |= excluded or (k > 0 and containers[x.parent].around)
 
 
 def parse(source: str) -> Page:
@@ -124,14 +156,15 @@ def parse(source: str) -> Page:
                 opened = page.containers[opened].parent
             current = page.containers[opened].parent if opened > 0 else current
         else:
-            label, around = _marks(tag[3])
+            label, around, named = _marks(tag[3])
             parent = page.containers[current]
             inside = parent.path.rpartition(">")[2].split(".")[0] in ("article", "main")
             around |= parent.around or name in DROPPED or (name == "header" and not inside)
             around &= name not in ("body", "article", "main") or parent.around
-            page.containers.append(Container(name, f"{parent.path}>{name}{label}", current, around, depth=parent.depth + 1))
+            page.containers.append(Container(name, f"{parent.path}>{name}{label}", current, around, named, depth=parent.depth + 1))
             current = len(page.containers) - 1
     close_block()
+    _settle_names(page.containers)
     return page
 
 
