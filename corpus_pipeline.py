@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target shares of sources, languages and forms."""
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(F.col("text"))}
-    return mix_documents(docs, keys, MIXED_SHARE).select(docs.columns)
+    return mix_documents(docs, keys, tokenizer_file("word_bpe_49k.json"), MIXED_SHARE).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

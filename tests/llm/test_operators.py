@@ -14,7 +14,7 @@ from vialtrust.llm.fingerprints import fingerprints, likeness
 from vialtrust.llm.jaccard import similar_documents
 from vialtrust.llm.language import UNDETERMINED, fit_languages, language, read_pieces
 from vialtrust.llm.main_text import parse, text_within
-from vialtrust.llm.mixing import rake
+from vialtrust.llm.mixing import mix_documents, rake
 from vialtrust.llm.quality import fit_quality, quality_score
 from vialtrust.llm.storage import shared_folder
 from vialtrust.llm.token_files import WordEncoder, read_token_files, write_token_files
@@ -221,6 +221,16 @@ def test_raking_meets_all_targets(spark):
     assert raked.probability.between(0, 1).all()
 
 
+def test_mixture_counts_tokens_of_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["今日は天気がいいので散歩に行きました。", "Straßenbahnhaltestelle", "one two", None, " ", "one two"]
+    keys = {key: F.lit("x") for key in ("source", "lang", "topic")}
+    rows = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.col("doc_id")).otherwise(2))
+    found = mix_documents(rows, keys, path, 1.0).select("doc_id", "text", "mix.n_tokens").collect()
+    count = {text: len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids) for text in texts if text}
+    assert sorted(found) == [(k, texts[k], count[texts[k]]) for k in (0, 1, 2, 2)]
+
+
 def test_words_encoded_once_give_the_ids_of_the_whole_text():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pool, rng = "abzABZéÉßİıſ'stre.,!-_ \t\n019\u0301 ªµŸ日<|>", random.Random(5)

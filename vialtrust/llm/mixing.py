@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from vialtrust.llm.storage import joined, stored
+from vialtrust.llm.token_files import encoded, encoder
 
 #: Rounds of scaling; each visits all keys once.
 ROUNDS = 8
@@ -25,9 +28,13 @@ TEMPERATURES = {"source": 0.0, "lang": 0.7, "topic": 0.7}
 NONE = ""
 
 
-def count_tokens(text: Column) -> Column:
-    """Words between blanks, a cheap stand-in for tokens of any tokenizer."""
-    return F.coalesce(F.size(F.split(F.trim(text), r"\s+")), F.lit(0)).cast("long")
+def count_tokens(text: Column, tokenizer: str) -> Column:
+    """Number of ids that the tokenizer in file `tokenizer` gives a text; 0 for a null."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(ids) // 4 for ids in encoded(encoder(tokenizer), texts)], pa.int64())
+
+    return F.arrow_udf(count, LongType())(text)
 
 
 def text_form(text: Column) -> Column:
@@ -69,21 +76,38 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], kept_share: float =
     return current.withColumn("probability", F.col("kept") / F.col("tokens")).drop("kept")
 
 
-def mix_documents(documents: DataFrame, keys: Mapping[str, Column], kept_share: float = KEPT_SHARE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mix_documents(
+    documents: DataFrame,
+    keys: Mapping[str, Column],
+    tokenizer: str,
+    kept_share: float = KEPT_SHARE,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
     """Sample documents so that tokens meet the tempered targets of each key.
 
-    `keys` gives an expression for each name in TEMPERATURES. Returns all columns of the
+    `keys` gives an expression for each name in TEMPERATURES, and `tokenizer` the file of
+    the tokenizer whose ids are counted, once for each document. Returns all columns of the
     documents kept, and `mix`, a struct of the keys, n_tokens and the probability. Nulls in
-    a key are a value of their own. Texts without words carry no tokens and are left out.
+    a key are a value of their own. Null and blank texts carry no tokens and are left out.
     Rows that repeat an id are kept or dropped together if their keys agree. An empty table
     gives an empty result.
     """
-    tokens = count_tokens(F.when(F.trim(text_column) != "", F.col(text_column))).alias("n_tokens")
-    packed = documents.select(
-        F.struct("*").alias("row"), tokens, *(F.coalesce(value, F.lit(NONE)).alias(key) for key, value in keys.items())
+    values = {key: F.coalesce(value, F.lit(NONE)) for key, value in keys.items()}
+    content = F.xxhash64(id_column, text_column, *values.values()).alias("content")
+    counted = stored(
+        documents.select(
+            content,
+            F.xxhash64(F.col(id_column), F.lit("mix")).alias("draw"),
+            count_tokens(F.col(text_column), tokenizer).alias("n_tokens"),
+            *(value.alias(key) for key, value in values.items()),
+        ),
+        "counted",
     ).where("n_tokens > 0")
-    cells = stored(packed.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")), "tokens")
+    cells = stored(counted.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")), "tokens")
     rates = rake(cells, {key: tempered_targets(cells, key, TEMPERATURES[key]) for key in keys}, kept_share)
-    drawn = F.pmod(F.xxhash64(F.col(f"row.{id_column}"), F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    kept = joined(packed, rates, list(keys)).where(drawn < F.col("probability"))
-    return kept.select("row.*", F.struct(*keys, "n_tokens", "probability").alias("mix"))
+    drawn = F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)
+    kept = joined(counted, rates, list(keys)).where(drawn < F.col("probability"))
+    mixed = kept.select("content", F.struct(*keys, "n_tokens", "probability").alias("mix"))
+    chosen = stored(mixed.dropDuplicates(["content"]), "chosen")
+    return joined(documents.select(F.struct("*").alias("row"), content), chosen, "content").select("row.*", "mix")

@@ -41,7 +41,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents drawn to equal shares of sources and tempered shares of languages and forms."""
     documents = table(spark, base_dir, "documents")
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(F.col("text"))}
-    return mix_documents(documents, keys).select("doc_id", "mix.*")
+    return mix_documents(documents, keys, tokenizer_file("word_bpe_49k.json")).select("doc_id", "mix.*")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

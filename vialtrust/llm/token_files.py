@@ -121,6 +121,15 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def encoded(words: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
+    """Token ids of each text, a bounded number of characters at a time; a null is empty."""
+    texts = texts.fill_null("")
+    sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))
+    for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // _BATCH_CHARS)) + 1):
+        if len(rows):
+            yield from words.encode(texts.slice(rows[0], len(rows)).to_pylist())
+
+
 def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if uri.startswith("file:/") and not uri.startswith("file://"):
@@ -177,14 +186,9 @@ def _write(folder: str, tokenizer: str, end_id: int, batches: Iterator[pa.Record
     words, out = encoder(tokenizer), None
     end = struct.pack("<I", end_id)
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
-        sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))
-        for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(sizes // _BATCH_CHARS)) + 1):
-            if len(rows):
-                out = out or FileWriter(folder)
-                encoded = words.encode(texts.slice(rows[0], len(rows)).to_pylist())
-                for row, tokens in zip(rows, encoded, strict=True):
-                    out.add(ids[row], tokens + end)
+        for document, tokens in zip(batch.column(0).to_pylist(), encoded(words, batch.column(1)), strict=True):
+            out = out or FileWriter(folder)
+            out.add(document, tokens + end)
     if out:
         out.close()
         yield pa.record_batch(
