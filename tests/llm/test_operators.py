@@ -57,6 +57,14 @@ def test_near_copies_agree_with_comparing_all_pairs(spark):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_a_copy_without_id_leaves_the_links_of_the_others(spark):
+    base = prose(1, 60)
+    near = " ".join([*base[:-1], "other"])
+    rows = [(1, near), (2, " ".join(base)), (None, " ".join(base)), (3, " ".join(prose(2, 60)))]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, None: 1, 3: 3}
+
+
 def test_contamination_finds_whole_windows_only(spark):
     item, short = prose(1, 20), ["zebra", "crossing"]
     texts = [

@@ -259,7 +259,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     sets = stored(
         summaries.where("size > 0").groupBy("set_id")
         .agg(
-            F.min(F.struct("id", "version")).alias("owner"),
+            F.min(F.when(F.col("id").isNotNull(), F.struct("id", "version"))).alias("owner"),
             F.min("id").alias("smallest"),
             F.first("size").alias("size"),
             F.first("sketch").alias("sketch"),
