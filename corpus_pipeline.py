@@ -19,6 +19,13 @@ from vialtrust.llm.token_files import read_token_files, write_token_files
 
 #: Share of the tokens left by the filters that the mixture keeps.
 MIXED_SHARE = 0.8
+#: Column that tells rows apart within a stage, also where ids repeat or are missing.
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ROW, written together with the rows so that every later read sees the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +36,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar_documents(docs)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return joined(docs, copies, "doc_id", "left_anti")
+    """Keep one row of each group of near copies: one with the smallest id, if any has an id."""
+    rows = with_row_keys(docs)
+    groups = similar_documents(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    groups = stored(groups.select(ROW, "doc_id", "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    copies = stored(groups.join(kept.select(ROW), ROW, "left_anti").select(ROW), "copies")
+    return joined(rows, copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark text."""
-    judged = contamination(docs, table(spark, sf_dir, "benchmark"))
-    found = stored(judged.where("contaminated").select("doc_id"), "contaminated")
-    return joined(docs, found, "doc_id", "left_anti")
+    """Drop exactly the rows that hold benchmark text."""
+    rows = with_row_keys(docs)
+    judged = contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    found = stored(judged.where("contaminated").select(F.col("doc_id").alias(ROW)), "contaminated")
+    return joined(rows, found, ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
