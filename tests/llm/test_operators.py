@@ -104,6 +104,19 @@ def test_token_files_round_trip_and_detect_damage(spark):
         read_token_files(manifest).collect()
 
 
+def test_token_files_hold_documents_without_id(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(0, "zero"), (None, "one two"), (-5, "three"), (None, "four"), (None, None)]
+    manifest = write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), shared_folder(spark, "tokens"), path)
+    found = read_token_files(manifest).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, None, -5, 0]
+    starts = [0]
+    for r in found:
+        starts.append(starts[-1] + len(r.ids) // 4)
+    assert [r.start for r in found] == starts[:-1]
+    assert [r.doc_id for r in read_token_files(manifest, {0}).collect()] == [0]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block")]
     cases = {

@@ -1,6 +1,6 @@
 """Token files that can be read document by document.
 
-A file holds documents in ascending id order as independent Zstandard frames, each with
+A file holds documents in ascending id order, those without an id first, as independent Zstandard frames, each with
 whole documents. After them come two skippable frames, which any Zstandard reader passes
 over: the document index (ids and lengths) and the seek table of the public seekable
 format, with each frame's sizes and checksum. A reader thus fetches the end of the file,
@@ -40,7 +40,7 @@ CACHED_LETTERS = 1_000_000
 _BATCH_CHARS = 1 << 21
 _JOINED_WORDS = 1000
 
-_MANIFEST = "path string, first_id long, n_documents long, n_tokens long"
+_MANIFEST = "path string, first_id long, last_id long, n_documents long, n_tokens long"
 
 
 class WordEncoder:
@@ -150,13 +150,13 @@ class FileWriter:
         self.name = f"{uuid.uuid4().hex}.tokens.zst"
         self.out = system.open_output_stream(f"{path}/{self.name}", compression=None)
         self.compressor = zstandard.ZstdCompressor(level=1)
-        self.ids: list[int] = []
+        self.ids: list[int | None] = []
         self.lengths: list[int] = []
         self.frames: list[tuple[int, int, int]] = []
         self.open: list[bytes] = []
         self.held = 0
 
-    def add(self, document: int, ids: bytes) -> None:
+    def add(self, document: int | None, ids: bytes) -> None:
         self.ids.append(document)
         self.lengths.append(len(ids) // 4)
         self.open.append(ids)
@@ -174,7 +174,9 @@ class FileWriter:
 
     def close(self) -> None:
         self.flush()
-        index = np.array(self.ids, "<i8").tobytes() + np.array(self.lengths, "<i8").tobytes()
+        # The length of a document without an id is stored as its complement, a negative number.
+        lengths = [length if k is not None else ~length for k, length in zip(self.ids, self.lengths, strict=True)]
+        index = np.array([k or 0 for k in self.ids], "<i8").tobytes() + np.array(lengths, "<i8").tobytes()
         self.out.write(_skippable(INDEX_MAGIC, self.compressor.compress(index)))
         table = b"".join(struct.pack("<III", *frame) for frame in self.frames)
         footer = struct.pack("<IBI", len(self.frames), 0x80, SEEKABLE_MAGIC)
@@ -192,8 +194,14 @@ def _write(folder: str, tokenizer: str, end_id: int, batches: Iterator[pa.Record
     if out:
         out.close()
         yield pa.record_batch(
-            [[f"{folder}/{out.name}"], [out.ids[0]], [len(out.ids)], [sum(out.lengths)]],
-            names=["path", "first_id", "n_documents", "n_tokens"],
+            [
+                [f"{folder}/{out.name}"],
+                pa.array([out.ids[0]], pa.int64()),
+                pa.array([out.ids[-1]], pa.int64()),
+                [len(out.ids)],
+                [sum(out.lengths)],
+            ],
+            names=["path", "first_id", "last_id", "n_documents", "n_tokens"],
         )
 
 
@@ -207,24 +215,23 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text, append `end_id`, and write token files into `folder`.
 
-    Returns the manifest: path, first_id, n_documents, n_tokens and start, the number of
+    Returns the manifest: path, first_id, last_id, n_documents, n_tokens and start, the number of
     tokens in all files before this one. A null text counts as empty and gives just the
     end id. Rows that repeat an id are all kept, next to each other. Rows without an id
-    are left out, as no reader could ask for them. An empty table gives no file. Other
+    come first, spread over files by their text. An empty table gives no file. Other
     columns are not read.
     """
     rows = (
         documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        .where("id is not null")
-        .repartitionByRange("id")
+        .repartitionByRange("id", F.when(F.col("id").isNull(), F.xxhash64("text")))
         .sortWithinPartitions("id")
     )
     manifest = stored(rows.mapInArrow(partial(_write, folder, tokenizer, end_id), _MANIFEST), "manifest")
-    before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("first_id", "last_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     return manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0).cast("long")))
 
 
-def read_file(uri: str, wanted: set[int] | None = None) -> Iterator[tuple[int, int, bytes]]:
+def read_file(uri: str, wanted: set[int] | None = None) -> Iterator[tuple[int | None, int, bytes]]:
     """Documents of a token file: id, tokens before it in the file, its ids as bytes.
 
     With `wanted`, only frames that hold one of these documents are read and decompressed.
@@ -244,25 +251,26 @@ def read_file(uri: str, wanted: set[int] | None = None) -> Iterator[tuple[int, i
         source.seek(int(places[-1]))
         _, packed = struct.unpack("<II", source.read(8))
         index = np.frombuffer(unpack.decompress(source.read(packed)), "<i8").reshape(2, -1)
-        ids, starts = index[0], np.r_[0, np.cumsum(index[1])]
+        ids = [k if length >= 0 else None for k, length in index.T.tolist()]
+        starts = np.r_[0, np.cumsum(np.where(index[1] < 0, ~index[1], index[1]))]
         for k, (length, _, checksum) in enumerate(frames):
             rows = range(*np.searchsorted(starts[:-1], begins[k : k + 2]))
-            if wanted is not None and wanted.isdisjoint(ids[rows.start : rows.stop].tolist()):
+            if wanted is not None and wanted.isdisjoint(ids[rows.start : rows.stop]):
                 continue
             source.seek(int(places[k]))
             body = unpack.decompress(source.read(int(length)))
             if xxhash.xxh64_intdigest(body) & 0xFFFFFFFF != checksum:
                 raise ValueError(f"frame {k} of {uri} is damaged")
             for row in rows:
-                if wanted is None or int(ids[row]) in wanted:
+                if wanted is None or ids[row] in wanted:
                     a, b = starts[row : row + 2] - begins[k]
-                    yield int(ids[row]), int(starts[row]), body[4 * a : 4 * b]
+                    yield ids[row], int(starts[row]), body[4 * a : 4 * b]
 
 
 def _read(wanted: set[int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, before in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
-            found: list[tuple[int, int, bytes]] = []
+            found: list[tuple[int | None, int, bytes]] = []
             held = 0
             for document in read_file(path, wanted):
                 found.append(document)
@@ -273,7 +281,7 @@ def _read(wanted: set[int] | None, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield _documents(found, before)
 
 
-def _documents(found: list[tuple[int, int, bytes]], before: int) -> pa.RecordBatch:
+def _documents(found: list[tuple[int | None, int, bytes]], before: int) -> pa.RecordBatch:
     ids, starts, tokens = zip(*found, strict=True) if found else ((), (), ())
     return pa.record_batch(
         [pa.array(ids, pa.int64()), pa.array([before + x for x in starts], pa.int64()), pa.array(tokens, pa.binary())],
