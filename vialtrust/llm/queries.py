@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrust.llm.decontamination import contamination
+from vialtrust.llm.divergence import source_divergence
 from vialtrust.llm.jaccard import similar_documents
 from vialtrust.llm.language import fit_languages, language, read_pieces
 from vialtrust.llm.main_text import extract_main_text
 from vialtrust.llm.mixing import mix_documents, text_form
 from vialtrust.llm.quality import fit_quality, quality_score
+from vialtrust.llm.repeated_lines import drop_repeated_lines
+from vialtrust.llm.resampling import resample
 from vialtrust.llm.storage import shared_folder
 from vialtrust.llm.token_files import read_token_files, write_token_files
 
@@ -99,3 +102,20 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = table(spark, base_dir, "pages").select("page_id", "url", "html")
     texts = extract_main_text(pages)
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document after lines shared by three or more were left in one of them."""
+    return drop_repeated_lines(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), percent=10)
+
+
+def source_word_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence(table(spark, base_dir, "documents"))
