@@ -450,3 +450,13 @@ def output_root(spark: SparkSession) -> str:
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job from the landed feeds to the exports and report the run."""
     return PL.run_pipeline(spark, base_dir, output_root(spark))
+
+
+def csv_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered CSV lines that reach bronze, each with its file's checksum."""
+    return _w(spark, base_dir).csv_bronze
+
+
+def csv_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted, rejected and repeated lines of every delivered CSV file."""
+    return _w(spark, base_dir).csv_load_audit

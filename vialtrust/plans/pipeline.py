@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, DEFAULT_PARAMS, EXAMS, FEEDS, LICENSES, RunParams
 from vialtrust.plans import bronze as B
+from vialtrust.plans import csv_load as CL
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
 from vialtrust.plans import quality as QL
 from vialtrust.plans import reporting as R
 from vialtrust.plans.workload import Workload
+from vialtrust.sources import csv_lines as CSV
 from vialtrust.sources import sinks
 from vialtrust.sources.tables import read_feed
 
 BRONZE_NAMES = {CLASSES.name: "bronze_cea_clases", EXAMS.name: "bronze_crc_examenes", LICENSES.name: "bronze_runt_registros"}
+CSV_BRONZE_NAMES = {feed: f"{name}_csv" for feed, name in BRONZE_NAMES.items()}
 QUARANTINE_NAMES = {s.name: f"quarantine_{s.name}" for s in FEEDS}
 SILVER_NAMES = {"silver_classes": "cea_curated", "silver_exams": "crc_curated", "silver_licenses": "runt_curated"}
 GOLD_NAMES = {
@@ -70,14 +73,36 @@ def run_bronze(job: JobRun, source_dir: str) -> DataFrame:
         job.publish(B.quarantine_from_tagged(tagged), QUARANTINE_NAMES[spec.name])
         audits.append(B.audit_from_tagged(tagged, spec.name))
     audit = audits[0].unionByName(audits[1]).unionByName(audits[2])
-    audit = audit.withColumns(
-        {
-            "_ingest_inicio": F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz"),
-            "_ingest_fin": F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz"),
-            "_run_version": F.lit(job.version),
-        }
-    )
-    job.log(audit, "ingest_audit")
+    return _log_audit(job, audit, "ingest_audit", started)
+
+
+def run_csv_load(job: JobRun, lines: DataFrame) -> DataFrame:
+    """Load delivered CSV files, held as text lines: a bronze table for each feed, rejected
+    lines with their reason, the deliveries left out with the columns they lack, and one
+    audit line for each delivery. Returns the audit."""
+    started = _now()
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return job.spark.read.parquet(job.publish(df, name))
+
+    checksums = stored(CSV.file_checksums(lines), "_csv_checksums")
+    tagged = stored(CL.tag_lines(lines), "_csv_tagged")
+    bronze = stored(CL.bronze_lines(tagged, checksums), "_csv_bronze")
+    for spec in FEEDS:
+        own = [c for c in CL.LOADED_COLUMNS if c.startswith("_") or c in (*CL.LINE, CL.REMARK, *spec.required)]
+        job.publish(bronze.filter(F.col("_source") == spec.name).select(*own), CSV_BRONZE_NAMES[spec.name])
+    job.publish(CL.rejected_lines(tagged, bronze), "quarantine_csv")
+    job.publish(CSV.required_columns_check(lines), "entregas_omitidas", "json", **sinks.json_report_options())
+    audit = CL.load_audit(lines, tagged, bronze, checksums)
+    return _log_audit(job, audit, "csv_load_audit", started)
+
+
+def _log_audit(job: JobRun, audit: DataFrame, log_name: str, started: dt.datetime) -> DataFrame:
+    """Append audit lines with the times of the load; returns them as counted."""
+    times = {"_ingest_inicio": started, "_ingest_fin": _now()}
+    stamps = {name: F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz") for name, at in times.items()}
+    audit = job.spark.read.parquet(job.publish(audit.withColumns({**stamps, "_run_version": F.lit(job.version)}), f"_{log_name}"))
+    job.log(audit, log_name)
     return audit
 
 

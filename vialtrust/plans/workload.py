@@ -15,6 +15,7 @@ from vialtrust.config import CLASSES, DEFAULT_PARAMS, EXAMS, FEED_LINES_TABLE, F
 from vialtrust.operators import profile as P
 from vialtrust.plans import bronze as B
 from vialtrust.plans import compliance as C
+from vialtrust.plans import csv_load as CL
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import gold as G
 from vialtrust.plans import history as H
@@ -297,3 +298,15 @@ class Workload:
     @cached_property
     def file_checksums(self) -> DataFrame:
         return CSV.file_checksums(self.feed_lines)
+
+    @cached_property
+    def csv_lines_tagged(self) -> DataFrame:
+        return CL.tag_lines(self.feed_lines)
+
+    @cached_property
+    def csv_bronze(self) -> DataFrame:
+        return CL.bronze_lines(self.csv_lines_tagged, self.file_checksums)
+
+    @cached_property
+    def csv_load_audit(self) -> DataFrame:
+        return CL.load_audit(self.feed_lines, self.csv_lines_tagged, self.csv_bronze, self.file_checksums)

@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialtrust.config import FEEDS
@@ -89,6 +89,12 @@ def headers(lines: DataFrame) -> DataFrame:
     return head.withColumn("faltantes", missing)
 
 
+def complete_deliveries(lines: DataFrame) -> DataFrame:
+    """Deliveries of a known feed whose header has every required column."""
+    known = F.col("_source").isNotNull() & (F.size("faltantes") == 0)
+    return headers(lines).filter(known).drop("faltantes")
+
+
 def required_columns_check(lines: DataFrame) -> DataFrame:
     """Deliveries whose header lacks a required column, naming the missing columns."""
     return headers(lines).filter(F.size("faltantes") > 0).select(*DELIVERY, "_source", "faltantes")
@@ -97,9 +103,8 @@ def required_columns_check(lines: DataFrame) -> DataFrame:
 def _data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines of deliveries of known feeds whose header is complete, with
     their fields and their header."""
-    ok = headers(lines).filter(F.col("_source").isNotNull() & (F.size("faltantes") == 0)).drop("faltantes")
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("_fields", split_fields(F.col("line")))
-    return data.join(ok, list(DELIVERY))
+    return data.join(complete_deliveries(lines), list(DELIVERY))
 
 
 def _overflows() -> Column:
@@ -120,16 +125,40 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
-    """Parsed raw feed records, bound to the header by name; missing columns are null,
-    values untrimmed, NA tokens null. Over-long lines are left to `malformed_lines`."""
-    d = _data_lines(lines).filter(~_overflows())
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty data lines of complete deliveries with their fields bound to the header by
+    name: missing columns are null, values untrimmed, NA tokens null. `_overlong` marks
+    lines with a non-empty field beyond the header."""
+    d = _data_lines(lines)
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), name).cast("int")
         return na_to_null(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))).alias(name)
 
-    return d.select(*DELIVERY, "line_no", "_source", *[field(c) for c in RECORD_COLUMNS])
+    return d.select(*DELIVERY, "line_no", "_source", *[field(c) for c in RECORD_COLUMNS], "line", _overflows().alias("_overlong"))
+
+
+def feed_records(lines: DataFrame) -> DataFrame:
+    """Parsed raw feed records. Over-long lines are left to `malformed_lines`."""
+    return parsed_lines(lines).filter(~F.col("_overlong")).drop("line", "_overlong")
+
+
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered text lines of the CSV files in a folder, as the landed table holds them.
+
+    A file's modification time stands for its landing. Spark may read a large file in
+    several blocks, so lines are numbered by block and then by place within it. It drops a
+    byte-order mark, and carriage returns before line feeds.
+    """
+    text = spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    )
+    in_file = Window.partitionBy(*DELIVERY).orderBy("_block", "_place")
+    return text.select(*DELIVERY, F.row_number().over(in_file).cast("bigint").alias("line_no"), "line")
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
