@@ -46,6 +46,8 @@ FEEDS_BY_NAME = {f.name: f for f in FEEDS}
 
 # Name of the reviews table holding analysts' verdicts on fraud cases.
 REVIEWS_TABLE = "revisiones_fraude"
+# Names of the tables holding alerts of past detection runs, and the reviews they opened.
+ALERT_HISTORY_TABLE, ALERT_REVIEWS_TABLE = "alertas_historico", "revisiones_alertas"
 # Name of the table holding raw text lines of delivered CSV files.
 FEED_LINES_TABLE = "feed_lines"
 
@@ -62,6 +64,8 @@ class RunParams:
     max_classes_per_day: int = 10
     # Citizens with more classes than this are reported as implausibly heavy.
     heavy_citizen_min_classes: int = 100
+    # Risk tiers are compared with those of the rows loaded before this time.
+    compared_with: dt.datetime = dt.datetime(2026, 3, 1, 0, 0, 0)
     # Rows landed more than this many days after their business date are late.
     late_days: int = 7
     # an instructor's students passing above this rate on one date, with at least

@@ -22,3 +22,9 @@ def raw_record(columns: Sequence[Column | str]) -> Column:
 def row_hash(columns: Sequence[Column | str]) -> Column:
     """Lower-case hex MD5 of the UTF-8 raw record."""
     return F.md5(raw_record(columns))
+
+
+def record_key(columns: Sequence[Column | str]) -> Column:
+    """Digest that only equal records share, nulls told apart from texts. In the row hash,
+    a separator inside a field can make different records look the same."""
+    return F.sha2(F.to_json(F.struct(*[col_of(c).alias(f"c{k}") for k, c in enumerate(columns)])), 256)

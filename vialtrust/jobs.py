@@ -8,21 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialtrust.config import CLASSES, EXAMS, LICENSES
+from vialtrust.config import ALERT_HISTORY_TABLE, ALERT_REVIEWS_TABLE, CLASSES, EXAMS, LICENSES
 from vialtrust.functions import na_to_null, row_hash
 from vialtrust.plans import approx as AP
 from vialtrust.plans import bronze as B
+from vialtrust.plans import cases as CS
 from vialtrust.plans import compliance as C
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
 from vialtrust.plans import pipeline as PL
 from vialtrust.plans import history as H
 from vialtrust.plans import quality as QL
+from vialtrust.plans import recovery as RC
 from vialtrust.plans import reporting as R
 from vialtrust.plans import reviews as RV
 from vialtrust.plans import silver as S
+from vialtrust.plans import timeline as TL
+from vialtrust.plans.integrity import key_integrity
 from vialtrust.plans.workload import Workload
-from vialtrust.session import checkpoint_dir
+from vialtrust.session import checkpoint_dir, store
 from vialtrust.sources import csv_lines as CSV
 
 
@@ -111,17 +115,17 @@ def dim_instructor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class fact table."""
-    return _w(spark, base_dir).fact_classes
+    return _w(spark, base_dir).store_curated().fact_classes
 
 
 def fact_exams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exam fact table."""
-    return _w(spark, base_dir).fact_exams
+    return _w(spark, base_dir).store_curated().fact_exams
 
 
 def dim_license(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-licence dimension."""
-    return _w(spark, base_dir).dim_license
+    return _w(spark, base_dir).store_curated().dim_license
 
 
 def compliance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +184,7 @@ def fraud_instructor_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the six gold tables."""
-    w = _w(spark, base_dir)
+    w = _w(spark, base_dir).store_curated()
     tables = {
         "dim_ciudadano": w.dim_citizen,
         "dim_fecha": w.dim_date,
@@ -460,3 +464,60 @@ def csv_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted, rejected and repeated lines of every delivered CSV file."""
     return _w(spark, base_dir).csv_load_audit
+
+
+def gold_key_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps, repeats and orphans among the keys of the written gold tables."""
+    w = _w(spark, base_dir).store_curated()
+    built = {
+        "dim_ciudadano": w.dim_citizen, "dim_fecha": w.dim_date, "dim_instructor": w.dim_instructor, "dim_runt": w.dim_license,
+        "fact_cea_clases": w.fact_classes, "fact_crc_examenes": w.fact_exams, "tabla_cumplimiento": w.compliance,
+        "alertas_fraude": w.fraud_alerts,
+    }
+    return key_integrity({name: store(df, name) for name, df in built.items()})
+
+
+def compliance_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Citizens in each risk tier at the end of every month."""
+    w = _w(spark, base_dir)
+    return TL.compliance_trend(S.normalized_classes(w.curable(CLASSES)), w.silver_exams, w.license_days)
+
+
+def license_before_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that became active before their holder had finished exams and classes."""
+    w = _w(spark, base_dir)
+    return TL.license_before_training(S.normalized_classes(w.curable(CLASSES)), w.silver_exams, w.license_days)
+
+
+def risk_tier_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Citizens whose risk tier changed since the configured earlier state of the data."""
+    w = _w(spark, base_dir)
+    return TL.risk_tier_changes(
+        S.normalized_classes(w.curable(CLASSES)), S.normalized_exams(w.curable(EXAMS)),
+        S.normalized_licenses(w.curable(LICENSES)), w.params.compared_with,
+    )
+
+
+def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows rejected for a mistyped citizen ID that can be repaired."""
+    w = _w(spark, base_dir)
+    citizens = store(w.known_citizens, "citizens")
+    parts = [RC.recovered_rows(B.invalid_rows(w.raw(s), s), w.curable(s), citizens, s) for s in (CLASSES, EXAMS, LICENSES)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def citizen_case_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One document per citizen with alerts, holding their whole history."""
+    w = _w(spark, base_dir).store_curated()
+    return CS.case_files(store(w.fraud_alerts, "alerts"), w.citizen_status, w.silver_classes, w.silver_exams, w.license_history)
+
+
+def alert_digest_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of all detection runs by day and severity, new ones told apart."""
+    return CS.daily_digest(_w(spark, base_dir).table(ALERT_HISTORY_TABLE))
+
+
+def alert_case_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts and waiting times of the cases that each rule's alerts opened."""
+    w = _w(spark, base_dir)
+    return CS.case_outcomes(w.table(ALERT_HISTORY_TABLE), w.table(ALERT_REVIEWS_TABLE), w.reviews)

@@ -19,15 +19,9 @@ REASON_INVALID_ID = "ID_ciudadano inválido o nulo"
 REASON_DUPLICATE = "Duplicado exacto – descartado"
 
 
-def tag_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def _clean_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows with the NA rule applied to the required fields, the row record and
-    fingerprint, the parsed ID, the greatest _row_seq among exact copies, and the
-    rejection reason (null for rows that go to bronze).
-
-    Exact copies are rows with a valid ID that are equal in every raw required field
-    (nulls equal); only the copy with the greatest _row_seq is kept. A row with an
-    invalid ID is never a duplicate.
-    """
+    fingerprint, and the parsed ID."""
     check_required_columns(raw, spec)
     extras = [c for c in spec.extras if c in raw.columns]
     cleaned = raw.select(
@@ -35,16 +29,25 @@ def tag_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         *[na_to_null(F.col(c)).alias(c) for c in spec.required],
         *extras,
     )
-    record = raw_record(spec.required)
-    tagged = (
+    return (
         cleaned.withColumn("_source", F.lit(spec.name))
-        .withColumn("_registro", record)
+        .withColumn("_registro", raw_record(spec.required))
         .withColumn("_row_hash", F.md5(F.col("_registro")))
         .withColumn("_id_num", id_number("ID_ciudadano"))
         .withColumn("_valid", F.col("_id_num").isNotNull())
     )
+
+
+def tag_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Cleaned rows with the greatest _row_seq among exact copies and the rejection reason
+    (null for rows that go to bronze).
+
+    Exact copies are rows with a valid ID that are equal in every raw required field
+    (nulls equal); only the copy with the greatest _row_seq is kept. A row with an
+    invalid ID is never a duplicate.
+    """
     copies = Window.partitionBy("_valid", *spec.required)
-    tagged = tagged.withColumn("_row_seq_kept", F.max("_row_seq").over(copies))
+    tagged = _clean_rows(raw, spec).withColumn("_row_seq_kept", F.max("_row_seq").over(copies))
     reason = (
         F.when(~F.col("_valid"), F.lit(REASON_INVALID_ID))
         .when(F.col("_row_seq") != F.col("_row_seq_kept"), F.lit(REASON_DUPLICATE))
@@ -52,6 +55,18 @@ def tag_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return tagged.withColumn("_error_reason", reason)
 
 
+def rows_with_copies(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Bronze rows from before exact copies are dropped, for results that copies can't
+    change. Finding them takes a shuffle of all rows, which such results save."""
+    reason = F.when(~F.col("_valid"), F.lit(REASON_INVALID_ID))
+    return bronze_from_tagged(_clean_rows(raw, spec).withColumn("_error_reason", reason), spec)
+
+
+def invalid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows rejected for their ID, with their raw fields after the NA rule."""
+    return _clean_rows(raw, spec).filter(~F.col("_valid"))
+
+
 def bronze_from_tagged(tagged: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows that pass ingest, typed: numeric ID, whole-number hours for classes."""
     extras = [c for c in spec.extras if c in tagged.columns]

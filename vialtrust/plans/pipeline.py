@@ -21,6 +21,7 @@ from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
 from vialtrust.plans import quality as QL
 from vialtrust.plans import reporting as R
+from vialtrust.plans.integrity import check_keys
 from vialtrust.plans.workload import Workload
 from vialtrust.sources import csv_lines as CSV
 from vialtrust.sources import sinks
@@ -143,42 +144,18 @@ def run_silver(job: JobRun) -> None:
     job.log(QL.domain_violations(stored.silver_exams).withColumn("_run_version", F.lit(job.version)), "domain_violations")
 
 
-FOREIGN_KEYS = {
-    "fact_classes": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date", "sk_instructor": "dim_instructor"},
-    "fact_exams": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date"},
-    "dim_license": {"sk_ciudadano": "dim_citizen", "sk_fecha": "dim_date"},
-}
-
-
 def run_gold(job: JobRun) -> DataFrame:
-    """Build the star schema from stored silver; check keys are 1..N and foreign keys resolve."""
+    """Build the star schema from stored silver and return its row counts. Raises
+    BrokenKeysError, naming the keys, where one of the written tables has gaps, repeats or
+    orphans."""
     w = _stored_workload(job, SILVER_NAMES)
     for attr in ("dim_citizen", "dim_date", "dim_instructor"):
         job.publish(getattr(w, attr), GOLD_NAMES[attr])
     g = _stored_workload(job, {**SILVER_NAMES, **{a: GOLD_NAMES[a] for a in ("dim_citizen", "dim_date", "dim_instructor")}})
     for attr in ("fact_classes", "fact_exams", "dim_license"):
         job.publish(getattr(g, attr), GOLD_NAMES[attr])
-    counts = []
-    keys = {"dim_citizen": "sk_ciudadano", "dim_date": "sk_fecha", "dim_instructor": "sk_instructor",
-            "dim_license": "sk_runt", "fact_classes": "sk_fact_cea", "fact_exams": "sk_fact_crc"}
-    for attr, name in GOLD_NAMES.items():
-        t = job.read(name)
-        r = t.agg(F.count(F.lit(1)).alias("n"), F.min(keys[attr]).alias("lo"), F.max(keys[attr]).alias("hi"),
-                  F.count_distinct(keys[attr]).alias("d")).collect()[0]
-        if r.n and (r.lo != 1 or r.hi != r.n or r.d != r.n):
-            raise AssertionError(f"{name}: surrogate keys are not 1..{r.n}")
-        counts.append((name, r.n))
-    orphans = 0
-    for attr, foreign in FOREIGN_KEYS.items():
-        rows = job.read(GOLD_NAMES[attr])
-        for key, dimension in foreign.items():
-            known = job.read(GOLD_NAMES[dimension]).select(key)
-            # Only the instructor may be unknown; every other key must be there.
-            checked = rows.filter(F.col(key).isNotNull()) if key == "sk_instructor" else rows
-            orphans += checked.join(known, key, "left_anti").count()
-    if orphans:
-        raise AssertionError(f"{orphans} fact rows with a key missing from its dimension")
-    return job.spark.createDataFrame(counts, "tabla string, filas bigint")
+    report = check_keys({name: job.read(name) for name in GOLD_NAMES.values()})
+    return report.filter(F.col("tipo") == "PK").select("tabla", "filas")
 
 
 def run_quality(job: JobRun) -> DataFrame:
@@ -189,6 +166,7 @@ def run_quality(job: JobRun) -> DataFrame:
     w.__dict__["compliance"] = w.__dict__["citizen_status"] = job.read("tabla_cumplimiento")
     job.publish(FR.fraud_alerts(hits, job.params.run_ts), "alertas_fraude")
     w.__dict__["fraud_alerts"] = w.__dict__["alert_hits"] = job.read("alertas_fraude")
+    check_keys({name: job.read(name) for name in (*GOLD_NAMES.values(), "tabla_cumplimiento", "alertas_fraude")})
     job.publish(w.quality_report, "reporte_calidad", "json", **sinks.json_report_options())
     for name in w.profiled_tables:
         job.publish(w.quality_report.filter(F.col("tabla") == name).coalesce(1), f"reporte_calidad_{name}", "json",

@@ -24,9 +24,16 @@ from vialtrust.plans import reporting as R
 from vialtrust.plans import reviews as RV
 from vialtrust.plans import silver as S
 from vialtrust.sources import csv_lines as CSV
-from vialtrust.session import materialize
+from vialtrust.session import materialize, store
 from vialtrust.sources.tables import read_table
 
+# Curated columns that dimensions, facts, compliance and alerts are built from.
+GOLD_INPUTS = {
+    "silver_classes": ("ID_ciudadano", "fecha_date", "clase_norm", "instructor_norm", "horas", "es_practica", "horas_acum_ciudadano"),
+    "silver_exams": ("ID_ciudadano", "fecha_date", "tipo_examen_norm", "resultado_aprobado", "examenes_aprobados_acum"),
+    "silver_licenses": ("ID_ciudadano", "fecha_actualizacion_date", "estado_licencia_norm", "licencia_activa", "dias_desde_actualizacion"),
+}
+
 
 class Workload:
     """Layers of the job over one set of landed tables.
@@ -119,18 +126,33 @@ class Workload:
         parts = [B.audit_from_tagged(self.tagged(spec), spec.name) for spec in FEEDS]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+    def curable(self, spec: FeedSpec) -> DataFrame:
+        """The rows that curation starts from: stored bronze where there is one, else valid
+        rows with their exact copies. Curation keeps the latest row of each business key,
+        and the copy that bronze keeps is the latest too, so both give the same rows."""
+        name = {CLASSES.name: "bronze_classes", EXAMS.name: "bronze_exams", LICENSES.name: "bronze_licenses"}[spec.name]
+        stored = self.__dict__.get(name)
+        return B.rows_with_copies(self.raw(spec), spec) if stored is None else stored
+
     # ---- silver ----------------------------------------------------------------------
     @cached_property
     def silver_classes(self) -> DataFrame:
-        return self._layer(S.silver_classes(self.bronze_classes), "silver_classes")
+        return self._layer(S.silver_classes(self.curable(CLASSES)), "silver_classes")
 
     @cached_property
     def silver_exams(self) -> DataFrame:
-        return self._layer(S.silver_exams(self.bronze_exams), "silver_exams")
+        return self._layer(S.silver_exams(self.curable(EXAMS)), "silver_exams")
 
     @cached_property
     def silver_licenses(self) -> DataFrame:
-        return self._layer(S.silver_licenses(self.bronze_licenses, self.params.as_of), "silver_licenses")
+        return self._layer(S.silver_licenses(self.curable(LICENSES), self.params.as_of), "silver_licenses")
+
+    def store_curated(self) -> Workload:
+        """Write the curated columns that the gold layer needs, once, for results that build
+        several of its tables from them."""
+        for name, columns in GOLD_INPUTS.items():
+            self.__dict__[name] = store(getattr(self, name).select(*columns), name)
+        return self
 
     # ---- gold ------------------------------------------------------------------------
     @cached_property
@@ -186,7 +208,7 @@ class Workload:
 
     @cached_property
     def fraud_contradictory_results(self) -> DataFrame:
-        return FR.contradictory_results(S.normalized_exams(self.bronze_exams))
+        return FR.contradictory_results(S.normalized_exams(self.curable(EXAMS)))
 
     @cached_property
     def fraud_instructor_overload(self) -> DataFrame:
@@ -288,7 +310,20 @@ class Workload:
     # ---- history and reviews -----------------------------------------------------------
     @cached_property
     def license_history(self) -> DataFrame:
-        return H.license_history(S.license_day_versions(self.bronze_licenses))
+        return H.license_history(self.license_days)
+
+    @cached_property
+    def license_days(self) -> DataFrame:
+        """One licence row per citizen and update day."""
+        return S.license_day_versions(self.curable(LICENSES))
+
+    @property
+    def known_citizens(self) -> DataFrame:
+        """IDs of the citizen dimension, without numbering them."""
+        classes, exams = S.normalized_classes(self.curable(CLASSES)), S.normalized_exams(self.curable(EXAMS))
+        licenses = S.normalized_licenses(self.curable(LICENSES))
+        ids = [df.select("ID_ciudadano") for df in (classes, exams, licenses)]
+        return ids[0].union(ids[1]).union(ids[2]).distinct()
 
     @cached_property
     def review_verdicts_current(self) -> DataFrame:
