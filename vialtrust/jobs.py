@@ -206,8 +206,12 @@ def kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """KPIs for management with the nested risk distribution."""
-    return _w(spark, base_dir).executive_summary
+    """KPIs for management with the nested risk distribution, and the folder of the exported
+    compliance dataset, which is written first."""
+    w = _w(spark, base_dir)
+    job = PL.JobRun(spark, output_root(spark), w.params)
+    comp = store(w.compliance, "compliance")
+    return R.executive_summary(R.kpis(comp, w.alert_hits, w.params.run_ts), w.params.run_ts, PL.write_compliance_dataset(job, comp))
 
 
 def export_compliance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, DEFAULT_PARAMS, EXAMS, FEEDS, LICENSES, RunParams
 from vialtrust.plans import bronze as B
+from vialtrust.plans import cases as CS
 from vialtrust.plans import csv_load as CL
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
@@ -167,10 +168,10 @@ def run_quality(job: JobRun) -> DataFrame:
     job.publish(FR.fraud_alerts(hits, job.params.run_ts), "alertas_fraude")
     w.__dict__["fraud_alerts"] = w.__dict__["alert_hits"] = job.read("alertas_fraude")
     check_keys({name: job.read(name) for name in (*GOLD_NAMES.values(), "tabla_cumplimiento", "alertas_fraude")})
-    job.publish(w.quality_report, "reporte_calidad", "json", **sinks.json_report_options())
+    path = job.publish(w.quality_report, "reporte_calidad", "json", **sinks.json_report_options())
+    report = job.spark.read.schema(w.quality_report.schema).json(path)
     for name in w.profiled_tables:
-        job.publish(w.quality_report.filter(F.col("tabla") == name).coalesce(1), f"reporte_calidad_{name}", "json",
-                    **sinks.json_report_options())
+        job.publish(report.filter(F.col("tabla") == name).coalesce(1), f"reporte_calidad_{name}", "json", **sinks.json_report_options())
     job.publish(w.kpis.coalesce(1), "kpis", "json", **sinks.json_report_options())
     return w.kpis
 
@@ -193,12 +194,21 @@ def run_model(job: JobRun, source_dir: str) -> float | None:
     return result.auc
 
 
+def write_compliance_dataset(job: JobRun, comp: DataFrame) -> str:
+    """Export the compliance table as CSV; returns the folder."""
+    return job.publish(R.export_compliance(comp), R.EXPORT_COMPLIANCE_NAME, "csv", **sinks.csv_options())
+
+
 def run_exposure(job: JobRun) -> str:
-    """CSV exports of compliance and alerts, and the executive summary."""
+    """CSV exports of compliance and alerts, a JSON case document for each citizen with
+    alerts, and the executive summary."""
     comp = job.read("tabla_cumplimiento")
     alerts = job.read("alertas_fraude")
-    dataset = job.publish(R.export_compliance(comp), R.EXPORT_COMPLIANCE_NAME, "csv", **sinks.csv_options())
+    dataset = write_compliance_dataset(job, comp)
     job.publish(alerts, R.EXPORT_ALERTS_NAME, "csv", **sinks.csv_options())
+    w = _stored_workload(job, {**SILVER_NAMES, "bronze_licenses": BRONZE_NAMES[LICENSES.name]})
+    files = CS.case_files(alerts, comp, w.silver_classes, w.silver_exams, w.license_history)
+    job.publish(files, "exports/expedientes", "json", **sinks.json_report_options())
     kpis = R.kpis(comp, alerts, job.params.run_ts)
     job.publish(R.executive_summary(kpis, job.params.run_ts, dataset).coalesce(1), "resumen_ejecutivo", "json",
                 **sinks.json_report_options())

@@ -233,14 +233,6 @@ class Workload:
     def kpis(self) -> DataFrame:
         return R.kpis(self.citizen_status, self.alert_hits, self.params.run_ts)
 
-    @property
-    def dataset_path(self) -> str:
-        return f"{self.params.output_dir}/{R.EXPORT_COMPLIANCE_NAME}"
-
-    @cached_property
-    def executive_summary(self) -> DataFrame:
-        return R.executive_summary(self.kpis, self.params.run_ts, self.dataset_path)
-
     @cached_property
     def invalid_dates(self) -> DataFrame:
         return QL.invalid_dates(self.bronze_by_feed)
