@@ -164,7 +164,7 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes], text_column: str = "
     """Learn piece probabilities from up to TRAINING_ROWS texts of each language.
 
     Rows with a null text or language are left out. Each language is one group of bounded
-    size. Raises ValueError where no labelled row is left.
+    size. Without any row, the model knows no language and every text is UNDETERMINED.
     """
     keys = np.sort([int.from_bytes(piece) for piece in pieces]).astype(np.uint64)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
@@ -177,7 +177,7 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes], text_column: str = "
 
     fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, chances binary").orderBy("lang").collect()
     if not fitted:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel(keys, np.zeros((len(keys), 0)), ())
     chances = np.stack([np.frombuffer(row["chances"]) for row in fitted], axis=1)
     return LanguageModel(keys, chances, tuple(row["lang"] for row in fitted))
 
@@ -196,6 +196,8 @@ def language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([names, pa.array(share)], ["lang", "score"])
 
     kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
-    found = F.arrow_udf(predict, kind)(text)
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return nothing
+    found = F.arrow_udf(predict, kind)(text)
     return F.when(text.rlike(r"\p{L}"), found).otherwise(nothing)

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 from vialtrust.llm.words import BETWEEN_BLANKS, LETTERS_AND_DIGITS, blocks, hashed, mix, spans
 
 FEATURE_BITS = 18
-#: Labelled texts that training looks at, at most: the first by a hash of the text.
+#: Labelled texts that training looks at, at most.
 TRAINING_ROWS = 12_000
 EPOCHS = 3
 LEARNING_RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 0.02, 0.5
@@ -91,6 +91,14 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([[train(examples[k] for k in order).tobytes()]], names=["weights"])
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and labels of at most TRAINING_ROWS labelled documents, chosen by a hash of the
+    id. The ids are chosen before texts are read, so no other text leaves its place."""
+    known = labels.select("doc_id", "quality").dropna()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality") -> np.ndarray:
     """Train on at most TRAINING_ROWS rows of `labelled`, in one task; returns the weights.
 

@@ -17,7 +17,7 @@ from vialtrust.llm.jaccard import similar_documents
 from vialtrust.llm.language import fit_languages, language, read_pieces
 from vialtrust.llm.main_text import extract_main_text
 from vialtrust.llm.mixing import mix_documents, text_form
-from vialtrust.llm.quality import fit_quality, quality_score
+from vialtrust.llm.quality import fit_quality, labelled_texts, quality_score
 from vialtrust.llm.repeated_lines import drop_repeated_lines
 from vialtrust.llm.resampling import resample
 from vialtrust.llm.storage import shared_folder
@@ -77,8 +77,8 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     documents = table(spark, base_dir, "documents")
-    labels = table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    weights = fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
+    weights = fit_quality(labelled_texts(documents, labels))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score("text", weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
 

@@ -152,7 +152,9 @@ def drop_repeated_lines(documents: DataFrame, *, least_chars: int = 20, least_do
     found = suspects.where(F.size("places") > 0).select("doc_id", "text_hash", F.explode(F.transform("places", exact)).alias("line"))
     occurrences = stored(found.select("doc_id", "text_hash", "line.*"), "suspected-lines")
     holders = occurrences.select("key", "doc_id").distinct()
-    repeated = holders.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= least_documents)
+    counted = holders.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+    # Stored on its own, so that Spark can split a very common line in the join below.
+    repeated = stored(counted.where(F.col("n") >= least_documents), "repeated-lines")
     elsewhere = occurrences.join(repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     dropped = elsewhere.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("dropped"))
     same = rows["doc_id"].eqNullSafe(dropped["doc_id"]) & (rows["text_hash"] == dropped["text_hash"])
