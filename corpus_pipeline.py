@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vialtrust.llm.decontamination import contamination
 from vialtrust.llm.jaccard import similar_documents
 from vialtrust.llm.mixing import mix_documents, text_form
-from vialtrust.llm.quality import fit_quality, quality_score
+from vialtrust.llm.quality import fit_quality, labelled_texts, quality_score
 from vialtrust.llm.queries import GOOD_ENOUGH, table, tokenizer_file
 from vialtrust.llm.storage import joined, shared_folder, stored
 from vialtrust.llm.token_files import read_token_files, write_token_files
@@ -30,8 +30,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
-    weights = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = fit_quality(labelled_texts(docs, table(spark, sf_dir, "labels")))
     return docs.where(quality_score("text", weights) >= GOOD_ENOUGH)
 
 

@@ -9,9 +9,11 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
-from vialtrust.config import FEEDS
+from vialtrust import jobs
+from vialtrust.config import FEEDS, LINEAGE_COLUMNS
 from vialtrust.functions import NA_TOKENS, WHITESPACE
 from vialtrust.plans import csv_load as CL
 from vialtrust.plans.pipeline import JobRun, run_csv_load
@@ -139,3 +141,26 @@ def test_files_of_a_folder_become_numbered_lines(spark, tmp_path):
     expected = [(name, k, line.removeprefix("\ufeff")) for name, _, lines in FILES[:2] for k, line in enumerate(lines, start=1)]
     assert sorted(tuple(r) for r in found.select("file_name", "line_no", "line").collect()) == sorted(expected)
     assert dict(found.dtypes)["landed_at"] == "timestamp_ntz"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_equals_landing_the_lines_with_the_feeds(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    plain = Workload(spark, folder)
+    records = CSV.feed_records(plain.feed_lines).toPandas()
+    combined = {}
+    for spec in FEEDS:
+        landed = plain.raw(spec).select(*LINEAGE_COLUMNS, *spec.required).toPandas()
+        lines = records[records["_source"] == spec.name].rename(columns={"landed_at": "_ingested_at", "file_name": "_source_file", "line_no": "_line_no"})
+        # Landed rows follow CSV lines of the same time; their own sequence orders them.
+        rows = pd.concat([lines.assign(_late=0, _row_seq=lines["_line_no"]), landed.assign(_late=1)])
+        rows = rows.sort_values(["_ingested_at", "_late", "_row_seq", "_source_file"], kind="stable")
+        rows["_row_seq"] = range(1, len(rows) + 1)
+        chosen = rows[[*LINEAGE_COLUMNS, *spec.required]].astype(object)
+        schema = plain.raw(spec).select(*LINEAGE_COLUMNS, *spec.required).schema
+        combined[spec.name] = spark.createDataFrame(chosen.where(chosen.notna(), None).values.tolist(), schema, verifySchema=False)
+    before = {r.ID_ciudadano: r.nivel_riesgo for r in plain.citizen_status.collect()}
+    found = jobs.csv_backfill(spark, folder)
+    expected = [(*r, before.get(r.ID_ciudadano)) for r in Workload(spark, tables=combined).citizen_status.select(found.columns[:-1]).collect()]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert any(row[-1] != row[-2] for row in expected)

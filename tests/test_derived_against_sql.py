@@ -14,6 +14,7 @@ TABLES = ("cea_clases", "crc_examenes", "runt_registros", "revisiones_fraude", "
 CHECKED = [
     "gold_key_integrity", "compliance_trend_monthly", "license_before_training", "risk_tier_changes", "quarantine_recovery",
     "citizen_case_file", "alert_digest_daily", "alert_case_outcomes",
+    "alert_tickets",
 ]
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vialtrust.operators.keys import dense_key
+from vialtrust.operators.profile import duplicate_profile, null_profile, numeric_profiles
 from vialtrust.operators.quantiles import exact_quantiles
 from vialtrust.operators.running import running_total
+from vialtrust.plans.quality import quality_report
 
 
 def test_dense_key_equals_global_row_number(spark):
@@ -48,11 +50,13 @@ def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = rng.integers(0, 20, 1001)  # many ties
     b = rng.normal(size=10)
+    u = rng.permutation(5000) / 3  # all different, spread over many slices
     rows = [("a", float(x), i) for i, x in enumerate(a)] + [("b", float(x), i) for i, x in enumerate(b)] + [("c", None, 0)]
+    rows += [("u", float(x), 0) for x in u] + [("one", 4.5, 0)]
     df = spark.createDataFrame(rows, "g string, x double, t bigint")
-    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, "g", "x", [0.25, 0.5, 0.75], tiebreak="t").collect()}
-    assert set(got) == {"a", "b"}
-    for g, values in (("a", a), ("b", b)):
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, "g", "x", [0.25, 0.5, 0.75]).collect()}
+    assert set(got) == {"a", "b", "u", "one"}
+    for g, values in (("a", a), ("b", b), ("u", u), ("one", [4.5])):
         n, *qs = got[g]
         assert n == len(values)
         assert np.allclose(qs, np.quantile(values, [0.25, 0.5, 0.75]))
@@ -72,3 +76,23 @@ def test_dense_key_keeps_every_row_with_wide_columns(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_profiles_of_a_table_with_copies_and_nulls(spark):
+    rows = [(1, "a|b", None, 2.5), (1, "a|b", None, 2.5), (1, "a", "b", 2.5), (None, None, "x", 7.0), (None, "x", None, 7.0), (1, "a|b", None, 2.5)]
+    df = spark.createDataFrame(rows, "n int, s string, t string, d double")
+    assert [tuple(r) for r in duplicate_profile(df, "t1").collect()] == [("t1", 6, 2, 33.33)]
+    nulls = {r.columna: (r.nulos, r.pct_nulos) for r in null_profile(df, "t1").collect()}
+    assert nulls == {"n": (2, 33.33), "s": (1, 16.67), "t": (4, 66.67), "d": (0, 0.0)}
+    numbers = {r.columna: tuple(r)[2:] for r in numeric_profiles({"t1": df, "none": df.limit(0)}).filter("tabla = 't1'").collect()}
+    assert numbers == {"n": (4, 1.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0), "d": (6, 4.0, 2.32, 2.5, 2.5, 2.5, 5.88, 7.0)}
+    empty = duplicate_profile(df.limit(0), "t1").collect() + null_profile(df.limit(0), "t1").filter("columna = 'n'").collect()
+    assert [tuple(r) for r in empty] == [("t1", 0, None, None), ("t1", "n", 0, None)]
+
+
+def test_quality_report_holds_every_metric_of_the_profiles(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (4, None)], "n int, s string")
+    parts = duplicate_profile(df, "t1"), null_profile(df, "t1"), numeric_profiles({"t1": df})
+    found = {(r.columna, r.metrica): r.valor for r in quality_report(*parts).collect()}
+    assert len(found) == quality_report(*parts).count()
+    assert {2.0, 33.33, 1.0, 4.0, 1.73} <= set(found.values())

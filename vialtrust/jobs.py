@@ -14,6 +14,7 @@ from vialtrust.plans import approx as AP
 from vialtrust.plans import bronze as B
 from vialtrust.plans import cases as CS
 from vialtrust.plans import compliance as C
+from vialtrust.plans import csv_load as CL
 from vialtrust.plans import fraud as FR
 from vialtrust.plans import model as M
 from vialtrust.plans import pipeline as PL
@@ -525,3 +526,15 @@ def alert_case_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts and waiting times of the cases that each rule's alerts opened."""
     w = _w(spark, base_dir)
     return CS.case_outcomes(w.table(ALERT_HISTORY_TABLE), w.table(ALERT_REVIEWS_TABLE), w.reviews)
+
+
+def alert_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each alert was opened and closed over all detection runs."""
+    return CS.tickets(_w(spark, base_dir).table(ALERT_HISTORY_TABLE))
+
+
+def csv_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compliance with delivered CSV lines on top of the landed feeds, and each citizen's
+    risk tier without them."""
+    w = _w(spark, base_dir)
+    return CL.tiers_before_and_after(w.citizen_status, w.with_csv_lines().citizen_status)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vialtrust.functions import pct
+from vialtrust.functions import pct, record_key
 from vialtrust.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -14,8 +14,9 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 
 def duplicate_profile(df: DataFrame, name: str) -> DataFrame:
     """Rows, rows beyond the first copy among rows equal in every column (nulls equal),
-    and their percentage; an empty table reports null duplicates."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    and their percentage; an empty table reports null duplicates. Rows are told apart by a
+    digest, so that long texts aren't shuffled."""
+    copies = df.groupBy(F.unhex(record_key(df.columns)).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     agg = copies.agg(F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_dups"))
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
     dups = F.when(rows > 0, F.col("_dups")).cast("long")
@@ -57,16 +58,15 @@ def _long_numbers(df: DataFrame, name: str) -> DataFrame | None:
     if not cols:
         return None
     return df.select(
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tb"),
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("tabla"), F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor")) for c in cols])
         ).alias("_c"),
-    ).select("_tb", "_c.tabla", "_c.columna", "_c.valor")
+    ).select("_c.tabla", "_c.columna", "_c.valor")
 
 
 def numeric_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """`numeric_profile` of several tables at once: their values are stacked in one long
-    table and ranked by a single distributed sort, instead of one sort per table."""
+    table, counted by value and sorted once, instead of one sort per table."""
     spark = next(iter(tables.values())).sparkSession
     schema = ("tabla string, columna string, n bigint, media double, desviacion double, minimo double, "
               "p25 double, p50 double, p75 double, maximo double")
@@ -84,7 +84,7 @@ def numeric_profiles(tables: dict[str, DataFrame]) -> DataFrame:
         F.min("valor").alias("minimo"),
         F.max("valor").alias("maximo"),
     )
-    quart = exact_quantiles(long, "_g", "valor", [0.25, 0.5, 0.75], tiebreak="_tb").select(
+    quart = exact_quantiles(long, "_g", "valor", [0.25, 0.5, 0.75]).select(
         "_g", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
     )
     every = spark.createDataFrame(

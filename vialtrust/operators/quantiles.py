@@ -1,74 +1,58 @@
-"""Exact quantiles with linear interpolation, computed by distributed ranking.
+"""Exact quantiles with linear interpolation, computed from counted values.
 
 Spark's exact `percentile` aggregate keeps a map of every distinct value in the final
-task, which a unique key column at scale cannot fit. Here the values of all groups are
-ranked together by one range-partitioned sort (`dense_key`), and only the rows at the
-few ranks each quantile needs are kept and interpolated.
+task, which a unique key column at scale cannot fit. Here equal values are counted before
+anything is shuffled or sorted. The distinct values are then sorted in slices, and the
+slices' sizes tell which of them hold the wanted ranks; only those are looked into.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrust.operators.keys import dense_key
+from vialtrust.session import store
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float], tiebreak: str | None = None) -> DataFrame:
+def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
     """Per `group`, the quantiles `qs` of the non-null `value`s: the value at position
     q * (n - 1) (0-based, ascending), interpolated linearly between the closest ranks.
 
     Returns one row per group with at least one value: `group`, `n`, and columns `q0`,
-    `q1`, ... in the order of `qs`. `tiebreak` (for example a hash of the row) spreads a
-    heavily repeated value over many tasks; equal values are interchangeable, so it does
-    not change the result.
+    `q1`, ... in the order of `qs`.
     """
-    vals = long.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"),
-                                                          *([tiebreak] if tiebreak else []))
-    order = [F.col(group), F.col("_v")] + ([F.col(tiebreak)] if tiebreak else [])
-    ranked = dense_key(vals, order, "_grank")
-    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    starts = counts.select(
-        group,
-        "n",
-        F.coalesce(F.sum("n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-    )
-    wanted = starts.select(
-        group,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_qi"),
-                        (F.lit(q) * (F.col("n") - 1)).alias("_pos"),
-                        F.col("_start").alias("_start"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
-            )
-        ).alias("_w"),
-    ).select(
-        group,
-        "n",
-        F.col("_w._qi").alias("_qi"),
-        F.col("_w._pos").alias("_pos"),
-        (F.col("_w._start") + F.floor("_w._pos") + 1).cast("long").alias("_lo"),
-        (F.col("_w._start") + F.ceil("_w._pos") + 1).cast("long").alias("_hi"),
-    )
-    # One row per needed rank: at most two per quantile and group, so the table is small.
-    needed = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_grank")).distinct()
-    picked = ranked.join(F.broadcast(needed), "_grank").select("_grank", "_v")
-    lo = picked.select(F.col("_grank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_grank").alias("_hi"), F.col("_v").alias("_vhi"))
-    interp = (
-        wanted.join(lo, "_lo")
-        .join(hi, "_hi")
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-        .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-    )
-    return interp.groupBy(group, "n").agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(qs))]
+    values = long.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    counted = values.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    in_order = counted.repartitionByRange(group, "_v").sortWithinPartitions(group, "_v")
+    sliced = store(in_order.withColumn("_slice", F.spark_partition_id()), "counted-values")
+
+    def position(q: float) -> Column:
+        return F.lit(q) * (F.col("n") - 1)
+
+    def below(q: float) -> Column:
+        return F.floor(position(q)).cast("long")
+
+    def above(q: float) -> Column:
+        return F.ceil(position(q)).cast("long")
+
+    sizes = sliced.groupBy(group, "_slice").agg(F.sum("_w").alias("_size"))
+    so_far = Window.partitionBy(group).orderBy("_slice")
+    places = sizes.withColumns(
+        {"_start": F.sum("_size").over(so_far) - F.col("_size"), "n": F.sum("_size").over(Window.partitionBy(group))}
     )
+    ranks = F.array_distinct(F.array(*[f(q) for q in qs for f in (below, above)]))
+    held = (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_size"))
+    # At most two ranks for each group and quantile.
+    wanted = places.withColumn("_rank", F.explode(ranks)).filter(held).drop("_size")
+    upwards = Window.partitionBy(group, "_rank").orderBy("_v")
+    passed = sliced.join(F.broadcast(wanted), [group, "_slice"]).withColumn("_end", F.col("_start") + F.sum("_w").over(upwards))
+    found = passed.filter(F.col("_end") > F.col("_rank")).groupBy(group, "n", "_rank").agg(F.min("_v").alias("_v"))
+    by_group = found.groupBy(group, "n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def quantile(q: float) -> Column:
+        low, high = F.col("_at")[below(q)], F.col("_at")[above(q)]
+        return low + (high - low) * (position(q) - below(q))
+
+    return by_group.select(group, "n", *[quantile(q).alias(f"q{i}") for i, q in enumerate(qs)])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, LINEAGE_COLUMNS, FeedSpec
 from vialtrust.functions import id_number, na_to_null, raw_record, whole_number
+from vialtrust.operators.dedup import keep_latest
 from vialtrust.sources.tables import check_required_columns
 
 # Rejection reasons written to quarantine.
@@ -98,6 +99,26 @@ def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
     )
 
 
+def bronze_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Bronze rows without the other rows' fates. Superseded copies are dropped by each task
+    before the shuffle, so a row repeated very often doesn't gather in one place."""
+    valid = _clean_rows(raw, spec).filter("_valid")
+    kept = keep_latest(valid, spec.required, [F.col("_row_seq").desc()])
+    return bronze_from_tagged(kept.withColumn("_error_reason", F.lit(None)), spec)
+
+
+def audit(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The feed's audit row from counted records, without comparing single rows."""
+    records = _clean_rows(raw, spec).groupBy("_valid", *spec.required).agg(F.count(F.lit(1)).alias("_n"))
+    total, kept = F.coalesce(F.sum("_n"), F.lit(0)), F.count_if("_valid")
+    return records.agg(
+        total.alias("total_raw_rows"),
+        kept.alias("valid_rows"),
+        (total - kept).alias("error_rows"),
+        (F.coalesce(F.sum(F.when(F.col("_valid"), F.col("_n"))), F.lit(0)) - kept).alias("duplicates_found"),
+    ).select(F.lit(spec.name).alias("_source"), "*")
+
+
 def audit_from_tagged(tagged: DataFrame, source: str) -> DataFrame:
     """One audit row for a feed, present even when the feed is empty."""
     return tagged.agg(

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrust.config import FEEDS
-from vialtrust.functions import id_number, raw_record, whole_number
+from vialtrust.config import CLASSES, EXAMS, FEEDS, LICENSES, FeedSpec
+from vialtrust.functions import id_number, norm_lower, parse_date, raw_record, whole_number
 from vialtrust.operators.dedup import keep_latest
 from vialtrust.plans.bronze import REASON_DUPLICATE, REASON_INVALID_ID
 from vialtrust.sources.csv_lines import DELIVERY, RECORD_COLUMNS, complete_deliveries, parsed_lines
@@ -92,3 +92,29 @@ def load_audit(lines: DataFrame, tagged: DataFrame, bronze: DataFrame, checksums
         (total - valid).alias("error_rows"),
         (good - valid).alias("duplicates_found"),
     )
+
+
+# Fields that, normalised and with the citizen, tell curated rows apart (see `silver`).
+KINDS = {CLASSES.name: ("clase",), EXAMS.name: ("tipo_examen",), LICENSES.name: ()}
+
+
+def as_feed_rows(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Loaded CSV lines of a feed in the shape of its landed bronze rows.
+
+    Their landing time is their load time. Lines have no landing sequence: only the last
+    line of each curated row is kept, and -1 places it before landed rows of the same time.
+    """
+    keys = {f"_k{i}": norm_lower(c) for i, c in enumerate(KINDS[spec.name])} | {"_day": parse_date(spec.date_column)}
+    own = bronze.filter(F.col("_source") == spec.name).withColumns(keys)
+    last = keep_latest(own, ["ID_ciudadano", *keys], [F.col(c).desc() for c in ("landed_at", "line_no", "file_name")])
+    return last.select(
+        F.lit(-1).cast("bigint").alias("_row_seq"), F.col("landed_at").alias("_ingested_at"), F.col("file_name").alias("_source_file"),
+        F.col("line_no").alias("_line_no"), "_source", "_row_hash", *spec.required,
+    )
+
+
+def tiers_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compliance after a load, with each citizen's risk tier before it."""
+    earlier = before.select("ID_ciudadano", F.col("nivel_riesgo").alias("nivel_previo"))
+    flags = ("crc_completo", "cea_completo", "licencia_activa", "proceso_completo", "inconsistencia_runt", "nivel_riesgo")
+    return after.select("ID_ciudadano", *flags).join(earlier, "ID_ciudadano", "left")

@@ -109,3 +109,10 @@ SELECT tipo_alerta, count(*) AS alertas, count(v.alerta) AS revisadas, count(*)
   CASE WHEN count(veredicto) > 0 THEN count(*) FILTER (WHERE veredicto = 'FRAUDE') / count(veredicto) END AS precision,
   median((epoch_us(primera) - epoch_us(hallada)) / 86400000000) AS dias_mediana
 FROM d LEFT JOIN v USING (alerta) GROUP BY 1"""
+
+ALERT_TICKETS_SQL = f"""WITH r AS (SELECT t, row_number() OVER (ORDER BY t) AS n FROM (SELECT DISTINCT detectado_en AS t FROM alertas_historico) x),
+f AS (SELECT DISTINCT alerta, tipo_alerta, severidad, ID_ciudadano, detalle, n FROM (SELECT *, {_ALERTS} FROM alertas_historico) a JOIN r ON t = detectado_en),
+o AS (SELECT *, NOT EXISTS (SELECT 1 FROM f p WHERE p.alerta = f.alerta AND p.n = f.n - 1) AS first FROM f),
+g AS (SELECT *, CAST(sum(CAST(first AS INT)) OVER (PARTITION BY alerta ORDER BY n) AS INT) AS apertura FROM o)
+SELECT tipo_alerta, severidad, ID_ciudadano, detalle, apertura, (SELECT t FROM r WHERE r.n = min(g.n)) AS abierto_en,
+  (SELECT t FROM r WHERE r.n = max(g.n) + 1) AS cerrado_en, count(*) AS corridas FROM g GROUP BY alerta, 1, 2, 3, 4, 5"""

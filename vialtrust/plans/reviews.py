@@ -70,13 +70,13 @@ def _long(features: DataFrame, value_of) -> DataFrame:
 def citizen_anomaly_scores(comp: DataFrame) -> DataFrame:
     """Robust z-score per feature, (x - median) / (1.4826 * MAD), and the largest |z|.
 
-    Medians and MADs are exact, from the distributed ranking in `exact_quantiles`. The
+    Medians and MADs are exact, from the counted values of `exact_quantiles`. The
     features are scanned several times, so their lineage is cut first."""
     feats = materialize(anomaly_features(comp), "anomaly_features")
     long = _long(feats, lambda f: F.col(f))
-    med = exact_quantiles(long, "_f", "_x", [0.5], tiebreak="ID_ciudadano").select("_f", F.col("q0").alias("_m"))
+    med = exact_quantiles(long, "_f", "_x", [0.5]).select("_f", F.col("q0").alias("_m"))
     dev = long.join(F.broadcast(med), "_f").withColumn("_d", F.abs(F.col("_x") - F.col("_m")))
-    mad = exact_quantiles(dev, "_f", "_d", [0.5], tiebreak="ID_ciudadano").select("_f", F.col("q0").alias("_mad"))
+    mad = exact_quantiles(dev, "_f", "_d", [0.5]).select("_f", F.col("q0").alias("_mad"))
     scored = dev.join(F.broadcast(mad), "_f").withColumn(
         "_z", F.when(F.col("_mad") != 0, (F.col("_x") - F.col("_m")) / (F.lit(MAD_SCALE) * F.col("_mad")))
     )

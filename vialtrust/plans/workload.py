@@ -25,8 +25,9 @@ from vialtrust.plans import reviews as RV
 from vialtrust.plans import silver as S
 from vialtrust.sources import csv_lines as CSV
 from vialtrust.session import materialize, store
-from vialtrust.sources.tables import read_table
+from vialtrust.sources.tables import read_table, spread
 
+BRONZE_LAYERS = {CLASSES.name: "bronze_classes", EXAMS.name: "bronze_exams", LICENSES.name: "bronze_licenses"}
 # Curated columns that dimensions, facts, compliance and alerts are built from.
 GOLD_INPUTS = {
     "silver_classes": ("ID_ciudadano", "fecha_date", "clase_norm", "instructor_norm", "horas", "es_practica", "horas_acum_ciudadano"),
@@ -94,7 +95,7 @@ class Workload:
         return self.__dict__[key]
 
     def bronze(self, spec: FeedSpec) -> DataFrame:
-        return B.bronze_from_tagged(self.tagged(spec), spec)
+        return B.bronze_rows(spread(self.raw(spec), "_row_seq"), spec)
 
     @cached_property
     def bronze_classes(self) -> DataFrame:
@@ -123,16 +124,15 @@ class Workload:
 
     @cached_property
     def ingest_audit(self) -> DataFrame:
-        parts = [B.audit_from_tagged(self.tagged(spec), spec.name) for spec in FEEDS]
+        parts = [B.audit(self.raw(spec), spec) for spec in FEEDS]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     def curable(self, spec: FeedSpec) -> DataFrame:
         """The rows that curation starts from: stored bronze where there is one, else valid
         rows with their exact copies. Curation keeps the latest row of each business key,
         and the copy that bronze keeps is the latest too, so both give the same rows."""
-        name = {CLASSES.name: "bronze_classes", EXAMS.name: "bronze_exams", LICENSES.name: "bronze_licenses"}[spec.name]
-        stored = self.__dict__.get(name)
-        return B.rows_with_copies(self.raw(spec), spec) if stored is None else stored
+        stored = self.__dict__.get(BRONZE_LAYERS[spec.name])
+        return B.rows_with_copies(spread(self.raw(spec), "_row_seq"), spec) if stored is None else stored
 
     # ---- silver ----------------------------------------------------------------------
     @cached_property
@@ -337,3 +337,13 @@ class Workload:
     @cached_property
     def csv_load_audit(self) -> DataFrame:
         return CL.load_audit(self.feed_lines, self.csv_lines_tagged, self.csv_bronze, self.file_checksums)
+
+    def with_csv_lines(self) -> Workload:
+        """The same layers over the landed feeds with delivered CSV lines on top. Loading a
+        delivery again changes nothing, because equal lines count once."""
+        both = Workload(self.spark, self.base_dir, self.params, self._tables)
+        lines = store(self.csv_bronze, "csv-bronze")
+        for spec in FEEDS:
+            rows = self.curable(spec).unionByName(CL.as_feed_rows(lines, spec), allowMissingColumns=True)
+            both.__dict__[BRONZE_LAYERS[spec.name]] = rows
+        return both

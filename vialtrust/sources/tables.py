@@ -38,3 +38,14 @@ def check_required_columns(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def read_feed(spark: SparkSession, base_dir: str, spec: FeedSpec) -> DataFrame:
     return check_required_columns(read_table(spark, base_dir, spec.name), spec)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a table with fewer files than cores over all cores.
+
+    A small table may lie in one file with one row group, which a single task reads; that
+    task would then also parse and normalise every row. Tables of many files are left as
+    they are, and no row is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if 0 < len(df._jdf.inputFiles()) < cores else df
