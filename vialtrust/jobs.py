@@ -408,7 +408,8 @@ def citizen_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_citizens_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return AP.citizens_per_source(_w(spark, base_dir).bronze_by_feed)
+    w = _w(spark, base_dir)  # copies don't change a distinct count
+    return AP.citizens_per_source({s.name: w.curable(s) for s in (CLASSES, EXAMS, LICENSES)})
 
 
 def approx_hours_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
