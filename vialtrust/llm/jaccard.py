@@ -6,8 +6,10 @@ its T - 1 longest inverted lists are set aside: a partner must show up in at lea
 the other, short lists. Those are merged by Spark, and what they bring up is probed against
 the full sets.
 
-- Lists are ranked by how many documents hold the shingle, counted over all documents, so
-  passages that many documents share stay among the long lists.
+- Lists are ranked by their length, counted over all documents in a table of hashed
+  counters. Its size is fixed; shingles that share a counter only blur the ranking, which
+  can be any order that all documents agree on. Passages that several documents share thus
+  stay among the long lists.
 - Documents with equal sets have one set identifier and count once in every list.
 - A list first links its members to the one that is most like all others. Pairs are formed only between
   members that this has not connected, so a large group of near copies costs in proportion
@@ -16,7 +18,7 @@ the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,9 +34,10 @@ from vialtrust.llm.words import BETWEEN_BLANKS, blocks, mix, sequences, words
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
-#: A list counts as frequent from one in so many documents on. As shingles per document
-#: are bounded on average, so is the table of frequent lists, whatever the corpus size.
-FREQUENT_ONE_IN = 5000
+#: Counters for the lengths of all lists: 32 MB, whatever the corpus size.
+COUNTERS = 1 << 23
+#: The counters are added up in so many slices.
+SLICES = 128
 SKETCH_WORDS = 16
 
 
@@ -52,20 +55,22 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-class FrequentShingles:
-    """Shingles with long lists, sorted, and how many documents hold each."""
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    """The counter that each shingle shares with others."""
+    return (shingles >> np.uint64(20)) & np.uint64(COUNTERS - 1)
 
-    def __init__(self, found: pa.Table):
-        self.shingles = found.column("shingle").to_numpy()
-        self.documents = found.column("documents").to_numpy()
+
+class ListLengths:
+    """About how many documents hold a shingle: never too low, and too high by what shares its counter."""
+
+    def __init__(self, counters: np.ndarray):
+        self.counters = counters
+        mean = float(counters.mean())
+        #: Beyond this, a counter holds a shingle of several documents, not only chance neighbours.
+        self.by_chance = max(1.0, mean + 4 * mean**0.5)
 
     def count(self, shingles: np.ndarray) -> np.ndarray:
-        """Documents that hold each shingle; 0 for one that isn't frequent."""
-        signed = shingles.view(np.int64)
-        if not len(self.shingles):
-            return np.zeros(len(signed), np.int64)
-        at = np.minimum(np.searchsorted(self.shingles, signed), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == signed, self.documents[at], 0)
+        return self.counters[counter_of(shingles)]
 
 
 def content_hash(shingles: np.ndarray) -> int:
@@ -74,13 +79,13 @@ def content_hash(shingles: np.ndarray) -> int:
     return (total + len(shingles)) & 0xFFFFFFFFFFFFFFFF
 
 
-def set_id(shingles: np.ndarray, counts: np.ndarray) -> int:
+def set_id(shingles: np.ndarray, shared: np.ndarray) -> int:
     """One identifier for equal sets.
 
-    Its leading bits are the share of the set that is not frequent, so the smallest
+    Its leading bits are the share of the set that no other document has, so the smallest
     identifier of a group of near copies is the text that they have in common.
     """
-    own = int(63 * np.count_nonzero(counts == 0) / max(1, len(counts)))
+    own = int(63 * np.count_nonzero(~shared) / max(1, len(shared)))
     return (own << 57) | (content_hash(shingles) >> 7)
 
 
@@ -94,11 +99,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _summaries(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(lengths: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, sizes, sketches = [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            ids.append(set_id(shingles, frequent.value.count(shingles)))
+            ids.append(set_id(shingles, lengths.value.count(shingles) > lengths.value.by_chance))
             sizes.append(len(shingles))
             sketches.append(sketch(shingles))
         flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
@@ -115,33 +120,55 @@ def _summaries(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that stand out within a batch, with the number of its documents."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the shingles of a task's documents; equal sets count once."""
+    counters = np.zeros(COUNTERS, np.uint32)
+    done: set[int] = set()
     for batch in batches:
-        sets = {content_hash(x): x for x in shingle_sets(batch.column(1))}
-        least = max(2, batch.num_rows // 2500)
-        values, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
-        keep = counts >= least
-        yield pa.record_batch(
-            {"shingle": values[keep].view(np.int64), "documents": counts[keep].astype(np.int64)}
-        )
+        for shingles in shingle_sets(batch.column(0)):
+            content = content_hash(shingles)
+            if content not in done:
+                done.add(content)
+                np.add.at(counters, counter_of(shingles), 1)
+        done = done if len(done) < 200_000 else set()
+    yield from _packed(enumerate(counters.reshape(SLICES, -1)))
 
 
-def frequent_shingles(documents: DataFrame) -> FrequentShingles:
-    """Shingles that about one in FREQUENT_ONE_IN documents or more hold, with their counts."""
-    total = documents.count()
-    counted = documents.mapInArrow(_repeated, "shingle long, documents long")
-    found = (
-        counted.groupBy("shingle")
-        .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= max(3, total // FREQUENT_ONE_IN))
-        .toArrow()
-        .sort_by("shingle")
-    )
-    return FrequentShingles(found)
+def _packed(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice that isn't all zero; its high bytes, mostly zero, lie together."""
+    for k, counters in slices:
+        if counters.any():
+            planes = np.ascontiguousarray(counters.view(np.uint8).reshape(-1, 4).T)
+            yield pa.record_batch({"slice": [k], "counters": [pa.compress(planes, "zstd", asbytes=True)]})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the slices that a task receives, one row after another."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            counters = _unpacked(packed.as_buffer())
+            totals[k] = totals[k] + counters if k in totals else counters
+    yield from _packed(totals.items())
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    size = COUNTERS // SLICES
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view(np.uint32)[:, 0]
+
+
+def list_lengths(documents: DataFrame) -> ListLengths:
+    """Count every shingle of every text, in counters of a fixed number."""
+    schema = "slice long, counters binary"
+    added = documents.select("text").mapInArrow(_counted, schema).repartition("slice").mapInArrow(_added, schema)
+    counters = np.zeros((SLICES, COUNTERS // SLICES), np.uint32)
+    for row in added.toArrow().to_pylist():
+        counters[row["slice"]] = _unpacked(pa.py_buffer(row["counters"]))
+    return ListLengths(counters.reshape(-1))
 
 
-def _short_lists(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_lists(lengths: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entries of each set in the inverted lists of its rarest n - T + 1 shingles.
 
     `largest` is the largest set that can still link with this one if the entry's shingle
@@ -151,8 +178,8 @@ def _short_lists(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         lists, owners, sizes, largest = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            counts = frequent.value.count(shingles)
-            own = set_id(shingles, counts)
+            counts = lengths.value.count(shingles)
+            own = set_id(shingles, counts > lengths.value.by_chance)
             if not len(shingles) or own in done:
                 continue
             done.add(own)
@@ -251,9 +278,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         F.col(text_column).alias("text"),
         F.xxhash64(text_column).alias("version"),
     )
-    frequent = spark.sparkContext.broadcast(frequent_shingles(rows))
+    lengths = spark.sparkContext.broadcast(list_lengths(rows))
     summaries = stored(
-        rows.mapInArrow(partial(_summaries, frequent), "id long, version long, set_id long, size long, sketch array<long>"),
+        rows.mapInArrow(partial(_summaries, lengths), "id long, version long, set_id long, size long, sketch array<long>"),
         "sets",
     )
     sets = stored(
@@ -268,7 +295,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     )
 
     entries = rows.mapInArrow(
-        partial(_short_lists, frequent), "shingle long, set_id long, size int, largest int"
+        partial(_short_lists, lengths), "shingle long, set_id long, size int, largest int"
     )
     lists = (
         entries.groupBy("shingle")
