@@ -10,6 +10,9 @@ the full sets.
   counters. Its size is fixed; shingles that share a counter only blur the ranking, which
   can be any order that all documents agree on. Passages that several documents share thus
   stay among the long lists.
+- Most lists have one entry and link nothing. A filter of fixed size, made of the lists with
+  several entries, keeps most of the others from being shuffled with their entries. In a
+  corpus with far more lists it lets more of them through; the result stays the same.
 - Documents with equal sets have one set identifier and count once in every list.
 - A list first links its members to the one that is most like all others. Pairs are formed only between
   members that this has not connected, so a large group of near copies costs in proportion
@@ -38,6 +41,8 @@ THRESHOLD_PERCENT = 80
 COUNTERS = 1 << 23
 #: The counters are added up in so many slices.
 SLICES = 128
+#: The filter of lists with several entries has 2**(7 + 21) bits, 32 MB, cut into 128 shards.
+_SHARD_BITS, _SLOT_BITS = 7, 21
 SKETCH_WORDS = 16
 
 
@@ -168,9 +173,42 @@ def list_lengths(documents: DataFrame) -> ListLengths:
     return ListLengths(counters.reshape(-1))
 
 
-def _short_lists(lengths: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each shingle in the filter, and its bit there."""
+    bits = shingles.view(np.uint64)
+    slots = (bits >> np.uint64(64 - _SHARD_BITS - _SLOT_BITS)) & np.uint64((1 << _SLOT_BITS) - 1)
+    return (bits >> np.uint64(64 - _SHARD_BITS)).astype(np.int64), slots.astype(np.int64)
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shards of the filter whose shingles a task receives."""
+    marked: dict[int, np.ndarray] = {}
+    for batch in batches:
+        shards, slots = _places(batch.column(0).to_numpy())
+        for shard in np.unique(shards).tolist():
+            marked.setdefault(shard, np.zeros(1 << _SLOT_BITS, bool))[slots[shards == shard]] = True
+    for shard, bits in marked.items():
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        yield pa.record_batch({"shard": pa.array([shard], pa.int64()), "bits": pa.array([packed], pa.binary())})
+
+
+def list_filter(lists: DataFrame) -> np.ndarray:
+    """A bit for every shingle in `lists`, by shard."""
+    shard = F.shiftrightunsigned("shingle", 64 - _SHARD_BITS)
+    shards = lists.select("shingle").repartition(shard).mapInArrow(_marked, "shard long, bits binary")
+    bits = np.zeros((1 << _SHARD_BITS, (1 << _SLOT_BITS) // 8), np.uint8)
+    for row in shards.toArrow().to_pylist():
+        bits[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def _short_lists(
+    lengths: Broadcast, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Entries of each set in the inverted lists of its rarest n - T + 1 shingles.
 
+    With a filter, only entries of lists that it knows are returned.
+
     `largest` is the largest set that can still link with this one if the entry's shingle
     is the first, in order of rarity, that they share.
     """
@@ -185,10 +223,14 @@ def _short_lists(lengths: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
             done.add(own)
             needed = -(-THRESHOLD_PERCENT * len(shingles) // 100)
             short = np.argsort(counts, kind="stable")[: len(shingles) - needed + 1]
+            left = len(shingles) - np.arange(len(short))
+            if wanted is not None:
+                shards, slots = _places(shingles[short])
+                known = (wanted.value[shards, slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+                short, left = short[known], left[known]
             lists.append(shingles.view(np.int64)[short])
             owners.append(np.full(len(short), own))
             sizes.append(np.full(len(short), len(shingles)))
-            left = len(shingles) - np.arange(len(short))
             largest.append(((100 + THRESHOLD_PERCENT) * left - THRESHOLD_PERCENT * len(shingles)) // THRESHOLD_PERCENT)
         done = done if len(done) < 200_000 else set()
         yield pa.record_batch(
@@ -243,6 +285,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
     )
 
 
+def _pairs_of_two(ends: DataFrame) -> DataFrame:
+    """Lists of two entries are pairs already; keep those that `_across` would form."""
+    return (
+        ends.where("x.size <= y.largest and y.size <= x.largest")
+        .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
+        .distinct()
+    )
+
+
 def _across(entries: DataFrame) -> DataFrame:
     """Pairs of sets in different components whose first common shingle can be this list's.
 
@@ -294,15 +345,18 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         "distinct",
     )
 
-    entries = rows.mapInArrow(
-        partial(_short_lists, lengths), "shingle long, set_id long, size int, largest int"
-    )
-    lists = (
-        entries.groupBy("shingle")
+    def entries(wanted: Broadcast | None) -> DataFrame:
+        schema = "shingle long, set_id long, size int, largest int"
+        return rows.mapInArrow(partial(_short_lists, lengths, wanted), schema)
+
+    lists = stored(
+        entries(None).groupBy("shingle")
         .agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-        .where("least < most")
+        .where("least < most").select("shingle", "least"),
+        "repeated",
     )
-    merged = stored(entries.join(lists, "shingle").select("shingle", "set_id", "size", "largest", "least"), "lists")
+    wanted = spark.sparkContext.broadcast(list_filter(lists))
+    merged = stored(entries(wanted).join(lists, "shingle").select("shingle", "set_id", "size", "largest", "least"), "lists")
 
     to_least = merged.where("set_id <> least").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     closest = (
@@ -317,12 +371,15 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    open_lists = (
-        grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x < y").select("shingle")
+    entry = F.struct("component", "set_id", "size", "largest")
+    ends = stored(
+        grouped.groupBy("shingle").agg(F.count("*").alias("entries"), F.min(entry).alias("x"), F.max(entry).alias("y"))
+        .where("x.component < y.component"),
+        "ends",
     )
-    grouped = stored(grouped.join(open_lists, "shingle"), "open")
-    more = _verified(stored(_within_reach(_across(grouped), sets), "across"), sets, rows)
+    longer = stored(grouped.join(ends.where("entries > 2").select("shingle"), "shingle"), "open")
+    across = _pairs_of_two(ends.where("entries = 2")).union(_across(longer)).distinct()
+    more = _verified(stored(_within_reach(across, sets), "across"), sets, rows)
     labels = groups if more.isEmpty() else components(links.union(more))
 
     owned = labels.withColumnRenamed("node", "set_id").join(sets, "set_id")
