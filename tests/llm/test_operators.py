@@ -3,7 +3,9 @@
 import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,6 +86,16 @@ def test_contamination_finds_whole_windows_only(spark):
     assert [r.doc_id for r in near] == [2]
 
 
+def test_row_groups_of_the_index_stay_small(spark):
+    # Numbers made up for the test stand for words: 28 texts of about 2 MB in one task.
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(250_000)), lambda x: x * 7 + F.col("id"))
+    texts = spark.range(0, 28, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    files = [urlparse(path).path for path in build_index(texts).inputFiles()]
+    footers = [pq.read_metadata(path) for path in files]
+    sizes = [footer.row_group(k).total_byte_size for footer in footers for k in range(footer.num_row_groups)]
+    assert sum(sizes) > 60 << 20 and max(sizes) < 40 << 20
+
+
 def test_token_files_round_trip_and_detect_damage(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello, world. It's 42!", None, "", "naïve Straße, \x1c odd space", " ".join(prose(5, 3000)), "x" * 500]

@@ -28,7 +28,10 @@ WINDOW_WORDS = 13
 CONTAMINATED_ONE_IN = 20
 #: Benchmark words looked up at a time; a larger benchmark takes several passes.
 BLOCK_PHRASE_WORDS = 1_000_000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+#: A shard takes megabytes. Parquet would by default gather at least 100 of them before it
+#: writes a row group, and Spark reads the arrays of a row group at once.
+SHARD_STORAGE = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 _INDEX = (
     "documents array<long>, row_ids array<long>, lengths array<int>, "
@@ -72,7 +75,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
     rows = documents.select(
         F.col(id_column).cast("long"), F.monotonically_increasing_id(), F.col(text_column)
     )
-    return stored(rows.mapInArrow(_shards, _INDEX), "index")
+    return stored(rows.mapInArrow(_shards, _INDEX), "index", **SHARD_STORAGE)
 
 
 class Shard:

@@ -35,11 +35,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, **options: int | str) -> DataFrame:
     """Write `df` as Parquet into the shared folder and read it back: for results that
-    later steps must all see in the same state, or that would be computed several times."""
+    later steps must all see in the same state, or that would be computed several times.
+    `options` go to the Parquet writer."""
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
