@@ -146,3 +146,17 @@ def test_broken_keys_are_named(spark):
     with pytest.raises(BrokenKeysError) as broken:
         check_keys(tables)
     assert broken.value.keys == ["dim_ciudadano.sk_ciudadano", "fact_cea_clases.sk_ciudadano", "fact_cea_clases.sk_fact_cea", "fact_cea_clases.sk_instructor"]
+
+
+def test_feed_in_one_file_is_tagged_by_several_tasks(spark, tmp_path, monkeypatch):
+    for spec in FEEDS:
+        make_feed(spark, spec, ADDED[spec]).coalesce(1).write.parquet(f"{tmp_path}/{spec.name}.parquet")
+    tag_rows, tasks = PL.B.tag_rows, []
+
+    def counting(raw, spec):
+        tasks.append(raw.rdd.getNumPartitions())
+        return tag_rows(raw, spec)
+
+    monkeypatch.setattr(PL.B, "tag_rows", counting)
+    PL.run_bronze(PL.JobRun(spark, str(tmp_path / "out")), str(tmp_path))
+    assert len(tasks) == 3 and min(tasks) > 1
