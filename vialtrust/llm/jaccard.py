@@ -181,15 +181,16 @@ def _places(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shards of the filter whose shingles a task receives."""
+    """The shards of the filter whose shingles a task receives. A task may receive all of them."""
     marked: dict[int, np.ndarray] = {}
     for batch in batches:
         shards, slots = _places(batch.column(0).to_numpy())
         for shard in np.unique(shards).tolist():
-            marked.setdefault(shard, np.zeros(1 << _SLOT_BITS, bool))[slots[shards == shard]] = True
+            own = slots[shards == shard]
+            bits = marked.setdefault(shard, np.zeros((1 << _SLOT_BITS) // 8, np.uint8))
+            np.bitwise_or.at(bits, own >> 3, np.left_shift(1, own & 7).astype(np.uint8))
     for shard, bits in marked.items():
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        yield pa.record_batch({"shard": pa.array([shard], pa.int64()), "bits": pa.array([packed], pa.binary())})
+        yield pa.record_batch({"shard": pa.array([shard], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
 
 def list_filter(lists: DataFrame) -> np.ndarray:

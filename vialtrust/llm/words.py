@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+#: Bytes hashed at a time, unless a single word is longer.
+PIECE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -91,19 +93,37 @@ def spans(body: np.ndarray, ends: np.ndarray, members: np.ndarray) -> tuple[np.n
     )
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first `count` powers of `base`, modulo 2**64."""
+    power = np.full(count, base, np.uint64)
+    power[0] = 1
+    return np.multiply.accumulate(power, out=power)
+
+
+_POWERS, _INVERSES = _powers(_BASE, PIECE_BYTES + 1), _powers(_INVERSE, PIECE_BYTES + 1)
+
+
 def hashed(body: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte runs `starts[i]:stops[i]`, lower-casing A-Z."""
+    """64-bit hashes of the byte runs `starts[i]:stops[i]`, lower-casing A-Z.
+
+    The runs are in order and don't overlap. Every byte takes several 64-bit numbers on the
+    way, so the bytes are taken in pieces of whole runs.
+    """
     values = _BYTE_VALUES.copy()
     values[0x41:0x5B] = values[0x61:0x7B]
-    power = np.full(len(body) + 1, _BASE, np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    sums = np.zeros(len(body) + 1, np.uint64)
-    np.cumsum(values[body] * power[:-1], out=sums[1:])
-    back = np.full(len(body) + 1, _INVERSE, np.uint64)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    return mix((sums[stops] - sums[starts]) * back[starts])
+    found = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(stops, begin + PIECE_BYTES, "right")))
+        piece = body[begin : stops[last - 1]]
+        power = _POWERS if len(piece) <= PIECE_BYTES else _powers(_BASE, len(piece))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(values[piece] * power[: len(piece)], out=sums[1:])
+        at = starts[first:last] - begin
+        found[first:last] = (sums[stops[first:last] - begin] - sums[at]) * _INVERSES[at]
+        first = last
+    return mix(found)
 
 
 def words(body: np.ndarray, ends: np.ndarray, members: np.ndarray) -> Words:
