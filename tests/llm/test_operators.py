@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vialtrust.llm import mixing
 from vialtrust.llm.chat import conversation_digests, format_conversations, read_turns
 from vialtrust.llm.decontamination import build_index, contamination, proximity_matches
 from vialtrust.llm.fingerprints import fingerprints, likeness
@@ -18,7 +19,7 @@ from vialtrust.llm.language import UNDETERMINED, fit_languages, language, read_p
 from vialtrust.llm.main_text import parse, text_within
 from vialtrust.llm.mixing import mix_documents, rake
 from vialtrust.llm.quality import fit_quality, quality_score
-from vialtrust.llm.storage import shared_folder
+from vialtrust.llm.storage import shared_folder, stored
 from vialtrust.llm.token_files import WordEncoder, read_token_files, write_token_files
 from vialtrust.llm.url_rules import judge_urls
 
@@ -273,3 +274,16 @@ def test_words_encoded_once_give_the_ids_of_the_whole_text():
     for _ in range(2):
         found = encoder.encode(texts)
         assert [memoryview(x).cast("I").tolist() for x in found] == [x.ids for x in whole]
+
+
+def test_each_key_of_a_round_reads_the_cells_once(spark, monkeypatch):
+    plans = []
+
+    def seen(table, name):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return stored(table, name)
+
+    monkeypatch.setattr(mixing, "stored", seen)
+    cells = spark.createDataFrame([("a", "x", "p", 10), ("b", "y", "q", 30)], "source string, lang string, topic string, tokens long")
+    rake(cells, {key: mixing.tempered_targets(cells, key, 0.0) for key in ("source", "lang", "topic")})
+    assert plans[3].count("Join") == 3

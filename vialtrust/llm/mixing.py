@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -67,9 +67,9 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], kept_share: float =
     current = cells.withColumn("kept", F.col("tokens") * F.lit(kept_share))
     for _ in range(ROUNDS):
         for key, table in wanted.items():
-            sums = current.groupBy(key).agg(F.sum("kept").alias("sum")).join(table, key)
-            factors = sums.select(key, (F.col("share") * budget / F.col("sum")).alias("factor"))
-            current = current.join(factors, key).withColumn(
+            # A sum joined back would double the plan with each key.
+            factor = F.col("share") * budget / F.sum("kept").over(Window.partitionBy(key))
+            current = current.join(table, key).withColumn("factor", factor).withColumn(
                 "kept", F.least(F.col("tokens").cast("double"), F.col("kept") * F.col("factor"))
             ).select(cells.columns + ["kept"])
         current = stored(current, "cells")
