@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,17 @@ def test_percent_rounds_half_up_exactly(spark):
     got = [r[0] for r in df.select(pct("n", "d")).collect()]
     # 12.5 and 0.125 are exact ties and round up; 37.5 too.
     assert got == [33.33, 12.5, 66.67, None, 0.13, 37.5]
+
+
+def test_line_ends_after_plain_values_are_trimmed(spark):
+    ends = ["", "\n", "\x85", "\u2028"]
+    assert _eval(spark, [f"0042{end}" for end in ends], id_number) == [42] * 4
+    assert _eval(spark, [f"12{end}" for end in ends], whole_number) == [12] * 4
+    assert _eval(spark, [f"2025-01-05{end}" for end in ends], parse_date) == [dt.date(2025, 1, 5)] * 4
+    assert _eval(spark, ["2025-00-10", "2025-02-29"], parse_date) == [None] * 2
+
+
+def test_usual_layouts_are_cast_directly(spark):
+    df = spark.createDataFrame([("7", "2025-01-05")], "n string, d string")
+    for parsed in (id_number("n"), whole_number("n"), parse_date("d")):
+        assert re.search(r"THEN try_cast\([nd]#", df.select(parsed)._jdf.queryExecution().optimizedPlan().toString())
