@@ -34,3 +34,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     for line in scans:
         assert "observaciones" not in line and "centro" not in line and "categoria" not in line
         assert "_source_file" not in line and "_line_no" not in line
+
+
+def test_fingerprints_are_derived_behind_the_shuffle_of_bronze_rows(spark, data_root):
+    df = jobs.bronze_classes(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("md5(") < plan.index("ENSURE_REQUIREMENTS")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrust.config import CLASSES, LINEAGE_COLUMNS, FeedSpec
-from vialtrust.functions import id_number, na_to_null, raw_record, whole_number
+from vialtrust.functions import id_number, is_valid_id, na_to_null, raw_record, whole_number
 from vialtrust.operators.dedup import keep_latest
 from vialtrust.sources.tables import check_required_columns
 
@@ -23,13 +23,20 @@ REASON_DUPLICATE = "Duplicado exacto – descartado"
 def _clean_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows with the NA rule applied to the required fields, the row record and
     fingerprint, and the parsed ID."""
+    return _with_record(_clean_fields(raw, spec), spec)
+
+
+def _clean_fields(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     check_required_columns(raw, spec)
     extras = [c for c in spec.extras if c in raw.columns]
-    cleaned = raw.select(
+    return raw.select(
         *LINEAGE_COLUMNS,
         *[na_to_null(F.col(c)).alias(c) for c in spec.required],
         *extras,
     )
+
+
+def _with_record(cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
     return (
         cleaned.withColumn("_source", F.lit(spec.name))
         .withColumn("_registro", raw_record(spec.required))
@@ -101,10 +108,11 @@ def quarantine_from_tagged(tagged: DataFrame) -> DataFrame:
 
 def bronze_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Bronze rows without the other rows' fates. Superseded copies are dropped by each task
-    before the shuffle, so a row repeated very often doesn't gather in one place."""
-    valid = _clean_rows(raw, spec).filter("_valid")
+    before the shuffle, so a row repeated very often doesn't gather in one place. Fingerprints
+    and numbers are derived behind the shuffle, so that only the fields themselves cross it."""
+    valid = _clean_fields(raw, spec).filter(is_valid_id("ID_ciudadano"))
     kept = keep_latest(valid, spec.required, [F.col("_row_seq").desc()])
-    return bronze_from_tagged(kept.withColumn("_error_reason", F.lit(None)), spec)
+    return bronze_from_tagged(_with_record(kept, spec).withColumn("_error_reason", F.lit(None)), spec)
 
 
 def audit(raw: DataFrame, spec: FeedSpec) -> DataFrame:
