@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vialtrust.operators.keys import dense_key
 from vialtrust.operators.profile import duplicate_profile, null_profile, numeric_profiles
 from vialtrust.operators.quantiles import exact_quantiles
-from vialtrust.operators.running import running_total
+from vialtrust.operators.running import deal_by_key, running_total, running_total_of_dealt
 from vialtrust.plans.quality import quality_report
 
 
@@ -46,6 +46,18 @@ def test_running_total_with_hot_key_and_nulls(spark):
     assert got.count() == df.count()
 
 
+def test_running_total_of_dealt_rows_equals_a_plain_window(spark):
+    # Key 0 holds half of the rows, and two rows have no key.
+    rows = [(0 if i % 2 else 1 + i % 40, i // 9, f"k{i % 9}", None if i % 13 == 0 else i % 6) for i in range(2000)]
+    df = spark.createDataFrame([*rows, (None, 3, "k", 1), (None, 4, "k", 2)], "key bigint, day int, kind string, value bigint")
+    dealt = deal_by_key(df, "key", "day", heavy_rows=500)
+    assert [r.key for r in dealt.filter("_heavy_day is not null").select("key").distinct().collect()] == [0]
+    got = running_total_of_dealt(dealt, "key", "day", [F.col("kind")], F.col("value"), "acc", True)
+    w = Window.partitionBy("key").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    brute = df.withColumn("acc", F.when(F.col("value").isNotNull(), F.sum("value").over(w)))
+    assert sorted(map(str, got.select(brute.columns).collect())) == sorted(map(str, brute.collect()))
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = rng.integers(0, 20, 1001)  # many ties

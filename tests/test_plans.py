@@ -2,6 +2,7 @@
 large is funnelled into a single partition."""
 
 import os
+import re
 
 import pytest
 
@@ -36,6 +37,20 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
         assert "_source_file" not in line and "_line_no" not in line
 
 
+def test_whole_rows_are_shuffled_once_for_running_hours(spark, data_root):
+    df = jobs.silver_classes(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    steps = [(len(m.group(1)), m.group(2)) for m in re.finditer(r"^([ :]*[+:]- )(.*)", plan, re.MULTILINE)]
+    at = next(i for i, (_, step) in enumerate(steps) if "FileScan" in step and "observaciones" in step)
+    depth, above = steps[at][0], []
+    for d, step in reversed(steps[:at]):
+        if d < depth:
+            depth = d
+            above.append(step)
+    # Dealing a small file's rows over the cores is no part of curation.
+    assert sum("Exchange hashpartitioning" in x and "REPARTITION_BY_NUM" not in x for x in above) == 1
+
+
 def test_fingerprints_are_derived_behind_the_shuffle_of_bronze_rows(spark, data_root):
     df = jobs.bronze_classes(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -20,6 +20,11 @@ WHITESPACE = (
 # fraction of the time of trimming and taking them apart.
 PLAIN_DIGITS = r"^[0-9]{1,18}\z"
 
+# Names that are in title case already.
+TITLE_CASE = r"^[A-Z][a-z]*+(?:[ '-][A-Z][a-z]*+)*+\z"
+# Lower-cased names of letters, spaces, hyphens and apostrophes, which nearly all names are.
+PLAIN_NAME = r"^[\p{L} '-]*+\z"
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,7 +53,17 @@ def title_words(c: Column | str) -> Column:
     Spark's initcap only starts a word after a space, so a space is inserted after every
     non-letter, initcap runs, and the inserted spaces are removed again: each non-letter
     is immediately followed by its own inserted space, so removing one space after each
-    non-letter, left to right, restores the original characters.
+    non-letter, left to right, restores the original characters. Plain names only need this
+    for two characters, and replacing these as they are is several times faster.
     """
-    marked = F.regexp_replace(F.lower(strip_ws(c)), r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(marked), r"(\P{L}) ", "$1")
+    c = col_of(c)
+    lower = F.lower(strip_ws(c))
+    plain = lower
+    for mark in ("-", "'"):
+        plain = F.replace(plain, F.lit(mark), F.lit(f"{mark} "))
+    plain = F.initcap(plain)
+    for mark in ("-", "'"):
+        plain = F.replace(plain, F.lit(f"{mark} "), F.lit(mark))
+    marked = F.regexp_replace(lower, r"(\P{L})", "$1 ")
+    restored = F.regexp_replace(F.initcap(marked), r"(\P{L}) ", "$1")
+    return F.when(c.rlike(TITLE_CASE), c).when(lower.rlike(PLAIN_NAME), plain).otherwise(restored)

@@ -41,3 +41,47 @@ def running_total(
     if null_when_value_null:
         total = F.when(F.col("_rt_value").isNotNull(), total)
     return joined.withColumn(out, total.cast("long")).drop("_rt_value", "_rt_in_day", "_rt_prior")
+
+
+# A key with more rows than this is dealt over several tasks by day.
+HEAVY_KEY_ROWS = 200_000
+# Marks the days of heavy keys in dealt rows; null for all other keys.
+HEAVY_DAY = "_heavy_day"
+
+
+def deal_by_key(df: DataFrame, key: str, day: str, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+    """Bring all rows of a key into one task, those of a heavy key all rows of a day.
+
+    The added column HEAVY_DAY tells both apart. Windows partitioned by `key`, HEAVY_DAY and
+    any further columns need no other shuffle.
+    """
+    heavy = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > heavy_rows)
+    marked = df.join(F.broadcast(heavy.select(key, F.lit(True).alias("_heavy"))), key, "left")
+    return marked.withColumn(HEAVY_DAY, F.when(F.col("_heavy"), F.col(day))).drop("_heavy").repartition(key, HEAVY_DAY)
+
+
+def running_total_of_dealt(
+    df: DataFrame,
+    key: str,
+    day: str,
+    within_day: Sequence[Column],
+    value: Column,
+    out: str,
+    null_when_value_null: bool = False,
+) -> DataFrame:
+    """`running_total` of rows from `deal_by_key`, which are not shuffled again.
+
+    The totals of a heavy key's earlier days are added from their own small table: there are
+    few heavy keys, and each has a row for a day of the calendar.
+    """
+    valued = df.withColumn("_rt_value", value.cast("long"))
+    so_far = Window.partitionBy(key, HEAVY_DAY).orderBy(day, *within_day).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy(HEAVY_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = valued.filter(F.col(HEAVY_DAY).isNotNull()).groupBy(key, HEAVY_DAY).agg(F.sum("_rt_value").alias("_rt_day_sum"))
+    prior = per_day.select(key, HEAVY_DAY, F.sum("_rt_day_sum").over(before).alias("_rt_prior"))
+    total = F.coalesce(F.col("_rt_prior"), F.lit(0)) + F.coalesce(F.col("_rt_so_far"), F.lit(0))
+    if null_when_value_null:
+        total = F.when(F.col("_rt_value").isNotNull(), total)
+    summed = valued.withColumn("_rt_so_far", F.sum("_rt_value").over(so_far))
+    joined = summed.join(F.broadcast(prior), [key, HEAVY_DAY], "left")
+    return joined.withColumn(out, total.cast("long")).drop("_rt_value", "_rt_so_far", "_rt_prior", HEAVY_DAY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.functions import norm_lower, parse_date, title_words
 from vialtrust.operators.dedup import keep_latest
-from vialtrust.operators.running import running_total
+from vialtrust.operators.running import HEAVY_DAY, deal_by_key, running_total_of_dealt
 
 # Normalised class kinds counted as practice ('práctica' with its accent counts too).
 PRACTICE_KINDS = ("practica", "práctica")
@@ -22,23 +22,27 @@ ACTIVE_STATUS = "activa"
 EXAM_TYPES = ("medico", "psicologico", "coordinacion")
 
 
-
 def latest_first() -> tuple:
     """Order that puts the latest delivery first: ingest time, then landing sequence."""
     return (F.col("_ingested_at").desc(), F.col("_row_seq").desc())
 
 
-def normalized_classes(bronze: DataFrame) -> DataFrame:
-    """Bronze classes with clase_norm, instructor_norm and a parsed date; rows whose date
-    does not parse are dropped."""
+def dated_classes(bronze: DataFrame) -> DataFrame:
+    """Bronze classes with clase_norm and a parsed date; rows whose date does not parse are
+    dropped."""
     return (
         bronze.withColumn("clase_norm", norm_lower("clase"))
-        .withColumn("instructor_norm", title_words("instructor"))
         .withColumn("fecha_date", parse_date("fecha"))
         .filter(F.col("fecha_date").isNotNull())
     )
 
 
+def normalized_classes(bronze: DataFrame) -> DataFrame:
+    """Bronze classes with clase_norm, instructor_norm and a parsed date; rows whose date
+    does not parse are dropped."""
+    return dated_classes(bronze).withColumn("instructor_norm", title_words("instructor"))
+
+
 def normalized_exams(bronze: DataFrame) -> DataFrame:
     """Bronze exams with normalised type and result, parsed date and pass flag; rows whose
     date does not parse are dropped."""
@@ -60,16 +64,23 @@ def normalized_licenses(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _latest_of_day(dated: DataFrame, kind: str) -> DataFrame:
+    """Latest row per (citizen, kind, day), dealt for running totals. This is the only shuffle
+    of whole rows, so the fingerprint crosses it as bytes, which take half the room."""
+    packed = dated.withColumn("_row_hash", F.unhex("_row_hash"))
+    dealt = deal_by_key(packed, "ID_ciudadano", "fecha_date")
+    latest = keep_latest(dealt, ["ID_ciudadano", HEAVY_DAY, kind, "fecha_date"], latest_first())
+    return latest.withColumn("_row_hash", F.lower(F.hex("_row_hash")))
+
+
 def silver_classes(bronze: DataFrame) -> DataFrame:
     """Latest row per (citizen, kind, day), practice flag and running hours per citizen."""
     columns = [*bronze.columns, "clase_norm", "instructor_norm", "fecha_date", "es_practica", "horas_acum_ciudadano"]
-    latest = keep_latest(
-        normalized_classes(bronze),
-        ["ID_ciudadano", "clase_norm", "fecha_date"],
-        latest_first(),
+    latest = _latest_of_day(dated_classes(bronze), "clase_norm")
+    flagged = latest.withColumn("instructor_norm", title_words("instructor")).withColumn(
+        "es_practica", F.coalesce(F.col("clase_norm").isin(*PRACTICE_KINDS), F.lit(False))
     )
-    flagged = latest.withColumn("es_practica", F.coalesce(F.col("clase_norm").isin(*PRACTICE_KINDS), F.lit(False)))
-    return running_total(
+    return running_total_of_dealt(
         flagged,
         key="ID_ciudadano",
         day="fecha_date",
@@ -85,13 +96,8 @@ def silver_exams(bronze: DataFrame) -> DataFrame:
     columns = [
         *bronze.columns, "tipo_examen_norm", "resultado_norm", "fecha_date", "resultado_aprobado", "examenes_aprobados_acum",
     ]
-    latest = keep_latest(
-        normalized_exams(bronze),
-        ["ID_ciudadano", "tipo_examen_norm", "fecha_date"],
-        latest_first(),
-    )
-    return running_total(
-        latest,
+    return running_total_of_dealt(
+        _latest_of_day(normalized_exams(bronze), "tipo_examen_norm"),
         key="ID_ciudadano",
         day="fecha_date",
         within_day=[F.col("tipo_examen_norm").asc_nulls_last()],
