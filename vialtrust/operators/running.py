@@ -49,13 +49,16 @@ HEAVY_KEY_ROWS = 200_000
 HEAVY_DAY = "_heavy_day"
 
 
-def deal_by_key(df: DataFrame, key: str, day: str, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+def deal_by_key(
+    df: DataFrame, key: str, day: str, heavy_rows: int = HEAVY_KEY_ROWS, counted: DataFrame | None = None
+) -> DataFrame:
     """Bring all rows of a key into one task, those of a heavy key all rows of a day.
 
     The added column HEAVY_DAY tells both apart. Windows partitioned by `key`, HEAVY_DAY and
-    any further columns need no other shuffle.
+    any further columns need no other shuffle. `counted` may give the rows whose keys are
+    counted, where they take less work to read than those of `df`.
     """
-    heavy = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > heavy_rows)
+    heavy = (df if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > heavy_rows)
     marked = df.join(F.broadcast(heavy.select(key, F.lit(True).alias("_heavy"))), key, "left")
     return marked.withColumn(HEAVY_DAY, F.when(F.col("_heavy"), F.col(day))).drop("_heavy").repartition(key, HEAVY_DAY)
 

@@ -64,11 +64,11 @@ def normalized_licenses(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _latest_of_day(dated: DataFrame, kind: str) -> DataFrame:
+def _latest_of_day(dated: DataFrame, kind: str, bronze: DataFrame) -> DataFrame:
     """Latest row per (citizen, kind, day), dealt for running totals. This is the only shuffle
     of whole rows, so the fingerprint crosses it as bytes, which take half the room."""
     packed = dated.withColumn("_row_hash", F.unhex("_row_hash"))
-    dealt = deal_by_key(packed, "ID_ciudadano", "fecha_date")
+    dealt = deal_by_key(packed, "ID_ciudadano", "fecha_date", counted=bronze)
     latest = keep_latest(dealt, ["ID_ciudadano", HEAVY_DAY, kind, "fecha_date"], latest_first())
     return latest.withColumn("_row_hash", F.lower(F.hex("_row_hash")))
 
@@ -76,7 +76,7 @@ def _latest_of_day(dated: DataFrame, kind: str) -> DataFrame:
 def silver_classes(bronze: DataFrame) -> DataFrame:
     """Latest row per (citizen, kind, day), practice flag and running hours per citizen."""
     columns = [*bronze.columns, "clase_norm", "instructor_norm", "fecha_date", "es_practica", "horas_acum_ciudadano"]
-    latest = _latest_of_day(dated_classes(bronze), "clase_norm")
+    latest = _latest_of_day(dated_classes(bronze), "clase_norm", bronze)
     flagged = latest.withColumn("instructor_norm", title_words("instructor")).withColumn(
         "es_practica", F.coalesce(F.col("clase_norm").isin(*PRACTICE_KINDS), F.lit(False))
     )
@@ -97,7 +97,7 @@ def silver_exams(bronze: DataFrame) -> DataFrame:
         *bronze.columns, "tipo_examen_norm", "resultado_norm", "fecha_date", "resultado_aprobado", "examenes_aprobados_acum",
     ]
     return running_total_of_dealt(
-        _latest_of_day(normalized_exams(bronze), "tipo_examen_norm"),
+        _latest_of_day(normalized_exams(bronze), "tipo_examen_norm", bronze),
         key="ID_ciudadano",
         day="fecha_date",
         within_day=[F.col("tipo_examen_norm").asc_nulls_last()],
