@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vialtrust.operators.keys import dense_key
 from vialtrust.operators.profile import duplicate_profile, null_profile, numeric_profiles
-from vialtrust.operators.quantiles import exact_quantiles
+from vialtrust.operators.quantiles import column_quantiles, exact_quantiles
 from vialtrust.operators.running import deal_by_key, running_total, running_total_of_dealt
 from vialtrust.plans.quality import quality_report
 
@@ -74,6 +74,26 @@ def test_exact_quantiles_match_numpy(spark):
         assert np.allclose(qs, np.quantile(values, [0.25, 0.5, 0.75]))
 
 
+def test_column_quantiles_match_numpy(spark):
+    df = spark.range(0, 40_000, 1, 8).select(
+        ((F.col("id") * 7919) % 40_009).alias("u"), (F.col("id") % 3).cast("int").alias("t"), F.lit(None).cast("double").alias("none"),
+        F.when(F.col("id") % 5 == 0, F.col("id") / 7).alias("d"),
+    )
+    values = df.toPandas()
+    found = column_quantiles(df, ["u", "t", "none", "d"], [0.25, 0.5, 0.75, 1.0])
+    got = {r.columna: tuple(r)[1:] for r in found.collect()}
+    assert set(got) == {"u", "t", "d"}
+    for c, qs in got.items():
+        assert np.allclose(qs, np.quantile(values[c].dropna(), [0.25, 0.5, 0.75, 1.0]))
+
+
+def test_column_quantiles_with_misleading_estimates(spark, monkeypatch):
+    df = spark.range(1001).select(F.col("id").alias("x"))
+    for far in (0, 1000):  # both estimates lie on the same side of the quartiles
+        monkeypatch.setattr(F, "percentile_approx", lambda c, edges, _, far=far: F.array(*[F.max(F.lit(float(far)))] * len(edges)))
+        assert tuple(column_quantiles(df, ["x"], [0.25, 0.5, 0.75]).first())[1:] == (250.0, 500.0, 750.0)
+
+
 def test_dense_key_keeps_every_row_with_wide_columns(spark):
     rows = spark.range(120_000).select(
         F.xxhash64("id").alias("k"), *(F.concat(F.lit(f"{c}-"), F.sha2(F.col("id").cast("string"), 256)).alias(f"c{c}") for c in range(4))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vialtrust.functions import pct, record_key
-from vialtrust.operators.quantiles import exact_quantiles
+from vialtrust.operators.quantiles import column_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
+# Columns of a numeric profile behind the count.
+SUMMARIES = ("media", "desviacion", "minimo", "p25", "p50", "p75", "maximo")
+
 
 def duplicate_profile(df: DataFrame, name: str) -> DataFrame:
     """Rows, rows beyond the first copy among rows equal in every column (nulls equal),
@@ -53,58 +58,24 @@ def numeric_profile(df: DataFrame, name: str) -> DataFrame:
     return numeric_profiles({name: df})
 
 
-def _long_numbers(df: DataFrame, name: str) -> DataFrame | None:
-    cols = numeric_columns(df)
-    if not cols:
-        return None
-    return df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("tabla"), F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor")) for c in cols])
-        ).alias("_c"),
-    ).select("_c.tabla", "_c.columna", "_c.valor")
-
-
 def numeric_profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    """`numeric_profile` of several tables at once: their values are stacked in one long
-    table, counted by value and sorted once, instead of one sort per table."""
-    spark = next(iter(tables.values())).sparkSession
-    schema = ("tabla string, columna string, n bigint, media double, desviacion double, minimo double, "
-              "p25 double, p50 double, p75 double, maximo double")
-    longs = [x for x in (_long_numbers(df, name) for name, df in tables.items()) if x is not None]
-    if not longs:
-        return spark.createDataFrame([], schema)
-    long = longs[0]
-    for x in longs[1:]:
-        long = long.unionByName(x)
-    long = long.withColumn("_g", F.concat_ws("\u0001", "tabla", "columna"))
-    stats = long.groupBy("_g").agg(
-        F.count("valor").alias("n"),
-        F.avg("valor").alias("media"),
-        F.stddev_samp("valor").alias("desviacion"),
-        F.min("valor").alias("minimo"),
-        F.max("valor").alias("maximo"),
-    )
-    quart = exact_quantiles(long, "_g", "valor", [0.25, 0.5, 0.75]).select(
-        "_g", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
-    )
-    every = spark.createDataFrame(
-        [(name, c, f"{name}\u0001{c}") for name, df in tables.items() for c in numeric_columns(df)],
-        "tabla string, columna string, _g string",
-    )
-    joined = every.join(stats, "_g", "left").join(quart, "_g", "left")
-
-    def r(c: str):
-        return F.round(F.col(c), 2).alias(c)
-
-    return joined.select(
-        "tabla",
-        "columna",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        r("media"),
-        r("desviacion"),
-        r("minimo"),
-        r("p25"),
-        r("p50"),
-        r("p75"),
-        r("maximo"),
+    """`numeric_profile` of several tables at once. Each table is scanned column by column, and
+    only values close to a quartile are shuffled."""
+    parts = [_column_profiles(df, name) for name, df in tables.items() if numeric_columns(df)]
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "tabla string, columna string, n bigint, " + ", ".join(f"{c} double" for c in SUMMARIES))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _column_profiles(df: DataFrame, name: str) -> DataFrame:
+    columns = numeric_columns(df)
+    measures = {"n": F.count, "media": F.avg, "desviacion": F.stddev_samp, "minimo": F.min, "maximo": F.max}
+    wide = df.agg(
+        *[F.struct(F.lit(c).alias("columna"), *[f(F.col(c).cast("double")).alias(m) for m, f in measures.items()]).alias(f"_c{i}")
+          for i, c in enumerate(columns)]
     )
+    stats = wide.select(F.explode(F.array(*wide.columns)).alias("_c")).select("_c.*")
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75]).toDF("columna", "p25", "p50", "p75")
+    joined = stats.join(F.broadcast(quartiles), "columna", "left")
+    return joined.select(F.lit(name).alias("tabla"), "columna", "n", *[F.round(c, 2).alias(c) for c in SUMMARIES])

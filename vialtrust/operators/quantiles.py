@@ -8,6 +8,7 @@ slices' sizes tell which of them hold the wanted ranks; only those are looked in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,3 +57,52 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]
         return low + (high - low) * (position(q) - below(q))
 
     return by_group.select(group, "n", *[quantile(q).alias(f"q{i}") for i, q in enumerate(qs)])
+
+
+# Estimated quantiles are off by at most one rank in this many.
+_ESTIMATE = 2_000
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """The quantiles of `exact_quantiles` for number columns of a stored table, as rows of
+    `columna`, `q0`, `q1`, ...; a column without values has no row.
+
+    Estimates on both sides of a quantile leave few values between them. Only these are
+    shuffled and ranked, behind the exact number of smaller values. Should a quantile lie
+    outside its estimates, all values on that side are ranked.
+    """
+    value = {c: F.col(c).cast("double") for c in columns}
+    edges = [min(max(q + side * 2 / _ESTIMATE, 0.0), 1.0) for q in qs for side in (-1, 1)]
+    near = df.agg(*[F.percentile_approx(value[c], edges, _ESTIMATE) for c in columns], *[F.count(c) for c in columns]).first()
+    wanted = [
+        (c, k, q * (near[len(columns) + i] - 1), near[i][2 * k], near[i][2 * k + 1])
+        for i, c in enumerate(columns) for k, q in enumerate(qs) if near[i]
+    ]
+    schema = ", ".join(["columna string", *[f"q{k} double" for k in range(len(qs))]])
+    if not wanted:
+        return df.sparkSession.createDataFrame([], schema)
+    sides = df.agg(*[F.count_if(x) for c, _, _, low, high in wanted for x in (value[c] < low, value[c] <= high)]).first()
+    places, between = [], []
+    for i, (c, k, position, low, high) in enumerate(wanted):
+        smaller, up_to = sides[2 * i], sides[2 * i + 1]
+        inside = value[c].isNotNull()
+        if smaller <= math.floor(position):
+            inside &= value[c] >= low
+        else:
+            smaller = 0
+        if up_to > math.ceil(position):
+            inside &= value[c] <= high
+        places.append((i, c, k, position, smaller))
+        between.append(F.when(inside, F.struct(F.lit(i).alias("_i"), value[c].alias("_v"))))
+    held = df.select(F.explode(F.array_compact(F.array(*between))).alias("_x")).groupBy("_x._i", "_x._v").agg(F.count(F.lit(1)).alias("_w"))
+    upwards = Window.partitionBy("_i").orderBy("_v")
+    ranked = held.withColumn("_end", F.sum("_w").over(upwards)).join(
+        F.broadcast(df.sparkSession.createDataFrame(places, "_i int, columna string, _k int, _position double, _smaller bigint")), "_i"
+    )
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_end") + F.col("_smaller") > rank, F.col("_v")))
+
+    found = ranked.groupBy("columna", "_k", "_position").agg(at(F.floor("_position")).alias("_low"), at(F.ceil("_position")).alias("_high"))
+    exact = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("_position") - F.floor("_position"))
+    return found.groupBy("columna").agg(*[F.max(F.when(F.col("_k") == k, exact)).alias(f"q{k}") for k in range(len(qs))])
