@@ -7,6 +7,7 @@ import re
 import pytest
 
 from vialtrust import jobs
+from vialtrust.plans import workload
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -55,3 +56,11 @@ def test_fingerprints_are_derived_behind_the_shuffle_of_bronze_rows(spark, data_
     df = jobs.bronze_classes(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("md5(") < plan.index("ENSURE_REQUIREMENTS")
+
+
+@pytest.mark.parametrize("name", ["star_slice_instructor", "star_slice_calendar", "exam_slice_monthly"])
+def test_slices_build_their_tables_from_rows_curated_once(spark, data_root, monkeypatch, name):
+    stored = []
+    monkeypatch.setattr(workload, "store", lambda df, layer, store=workload.store: stored.append(layer) or store(df, layer))
+    getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert sorted(stored) == ["silver_classes", "silver_exams", "silver_licenses"]
