@@ -40,7 +40,8 @@ def dated_classes(bronze: DataFrame) -> DataFrame:
 def normalized_classes(bronze: DataFrame) -> DataFrame:
     """Bronze classes with clase_norm, instructor_norm and a parsed date; rows whose date
     does not parse are dropped."""
-    return dated_classes(bronze).withColumn("instructor_norm", title_words("instructor"))
+    named = dated_classes(bronze).withColumn("instructor_norm", title_words("instructor"))
+    return named.select(*bronze.columns, "clase_norm", "instructor_norm", "fecha_date")
 
 
 def normalized_exams(bronze: DataFrame) -> DataFrame:
